@@ -91,8 +91,23 @@ def _count_scores(qdf, ddf):
     return sims
 
 
+def _neg_euclidean_scores(qdf, ddf):
+    """Negative Euclidean distance (higher is nearer); a row never scores itself."""
+    import numpy as np
+    q = np.array(qdf["vec"].tolist(), dtype=np.float64)
+    d = np.array(ddf["vec"].tolist(), dtype=np.float64)
+    sq = (q * q).sum(1)[:, None] + (d * d).sum(1)[None, :] - 2.0 * (q @ d.T)
+    dist = -np.sqrt(np.maximum(sq, 0.0))
+    same = np.asarray(qdf["qid"].tolist(), dtype=object)[:, None] == np.asarray(ddf["did"].tolist(), dtype=object)[None, :]
+    dist[same] = np.nan
+    return dist
+
+
+SCORERS = {"cosine": _cosine_scores, "counts": _count_scores, "euclidean": _neg_euclidean_scores}
+
+
 def _block_scorer(kind, k):
-    score = _cosine_scores if kind == "cosine" else _count_scores
+    score = SCORERS[kind]
 
     def run(block):
         import pandas as pd
