@@ -283,8 +283,9 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             else:
                 a, b = min(i, j), max(i, j)
                 r = F.col(f"r{a}_{b}")
-            rows.append(F.struct(F.lit(ci).alias("col1"), F.lit(cj).alias("col2"),
-                                 F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")))
+            # Clamp rounding overshoot to [-1, 1]; greatest/least skip NULLs, so keep NULL explicitly.
+            clamped = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+            rows.append(F.struct(F.lit(ci).alias("col1"), F.lit(cj).alias("col2"), clamped.alias("r")))
     return wide.select(F.inline(F.array(*rows)))
 
 

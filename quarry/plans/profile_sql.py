@@ -90,7 +90,8 @@ def _r(a, b):
 
 
 CORRELATION_MATRIX_SQL = CLEAN_CTE + "\nUNION ALL ".join(
-    f"SELECT '{a}' AS col1, '{b}' AS col2, least(greatest({_r(a, b)}, -1.0), 1.0) AS r FROM clean"
+    f"SELECT '{a}' AS col1, '{b}' AS col2, CASE WHEN ({_r(a, b)}) IS NOT NULL "
+    f"THEN least(greatest({_r(a, b)}, -1.0), 1.0) END AS r FROM clean"
     for a in _CORR for b in _CORR)
 
 STRONGEST_CORRELATIONS_SQL = CLEAN_CTE + ", m AS (\n" + "\nUNION ALL ".join(
