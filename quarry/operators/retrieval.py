@@ -177,7 +177,7 @@ def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, *, k: int = 3, clus
     unit_docs = docs.select("did", "vec", array_to_vector(
         F.transform("vec", lambda x: x.cast("double"))).alias("features"))
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
-                   predictionCol="part").fit(unit_docs)
+                   predictionCol="part", maxIter=10, initSteps=2).fit(unit_docs)
     centers = [c.tolist() for c in model.clusterCenters()]
     placed = model.transform(unit_docs).select("did", "vec", "part")
 
