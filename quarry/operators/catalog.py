@@ -32,10 +32,6 @@ def books_fact(clean: DataFrame, categories: DataFrame, order: list, category_co
     return joined.select(*[F.col(c) for c in BOOK_COLUMNS])
 
 
-def books_with_names(books: DataFrame, categories: DataFrame) -> DataFrame:
-    return books.join(categories, "category_id", "inner")
-
-
 def constraint_violations(categories: DataFrame, books: DataFrame) -> DataFrame:
     """Key, uniqueness, not-null and foreign-key checks as one table of counts.
 

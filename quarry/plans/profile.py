@@ -4,7 +4,6 @@ missing-share rule, and the statistics reports computed on the cleaned table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import profiling as prof
 from quarry.session import output_path

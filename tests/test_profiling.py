@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from quarry.operators import profiling as prof
 

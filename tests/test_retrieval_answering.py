@@ -1,7 +1,6 @@
 import json
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.operators import answering as ans
