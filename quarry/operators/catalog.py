@@ -35,10 +35,18 @@ def books_fact(clean: DataFrame, categories: DataFrame, order: list, category_co
 def constraint_violations(categories: DataFrame, books: DataFrame) -> DataFrame:
     """Key, uniqueness, not-null and foreign-key checks as one table of counts.
 
-    Uniqueness counts rows whose value occurs more than once (grouped count,
-    then a sum over the duplicated groups).  The foreign key check is a left
-    anti join, so only orphans travel.
+    All not-null counts of a table come from one aggregate pass.  Uniqueness
+    counts rows whose value occurs more than once (grouped count, then a sum
+    over the duplicated groups).  The foreign key check is a left anti join,
+    so only orphans travel.
     """
+    def not_null(df, table, columns):
+        wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
+        rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                         F.lit("not_null").alias("check_name"), F.col(f"n{i}").alias("violations"))
+                for i, c in enumerate(columns)]
+        return wide.select(F.inline(F.array(*rows)))
+
     def unique(df, table, column):
         dup = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 1))
@@ -52,27 +60,19 @@ def constraint_violations(categories: DataFrame, books: DataFrame) -> DataFrame:
                         F.lit("foreign_key").alias("check_name"),
                         F.count(F.lit(1)).alias("violations"))
     parts = [
-        _agg_row(categories, "categories", "category_id", "not_null"),
+        not_null(categories, "categories", ["category_id", "category_name"]),
         unique(categories, "categories", "category_id"),
-        _agg_row(categories, "categories", "category_name", "not_null"),
         unique(categories, "categories", "category_name"),
-        _agg_row(books, "books", "book_id", "not_null"),
+        not_null(books, "books", BOOK_COLUMNS),
         unique(books, "books", "book_id"),
+        fk,
     ]
-    parts += [_agg_row(books, "books", c, "not_null") for c in BOOK_COLUMNS[1:]]
-    parts.append(fk)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "column_name", "check_name", F.col("violations").cast("bigint"))
 
 
-def _agg_row(df: DataFrame, table: str, column: str, check: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"), "violations")
-
-
 def category_price_profile(books: DataFrame, categories: DataFrame) -> DataFrame:
     """Per-category count, stock, mean and exact median rupee price, mean rating."""
     per = books.groupBy("category_id").agg(
