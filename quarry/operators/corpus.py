@@ -25,6 +25,14 @@ def scan_corpus(files: DataFrame, path_col: str = "path", content_col: str = "co
     return docs.select(F.regexp_replace("source", r"\.txt$", "").alias("doc_id"), "text", "source")
 
 
+def read_corpus_folder(spark, folder: str, pattern: str = "doc_*.txt") -> DataFrame:
+    """(path, content) of every file under ``folder`` whose name matches
+    ``pattern``, one row per file (whole text), ready for :func:`scan_corpus`."""
+    files = spark.read.option("wholetext", "true").option("pathGlobFilter", pattern).option(
+        "recursiveFileLookup", "true").text(folder)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+
+
 def build_index(docs: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(index, missing): documents joined to their stored vectors with the
     vector norm, and the documents that have no vector."""

@@ -71,30 +71,41 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return out.select(*keep, prob.alias("probability"), (prob > 0.5).cast("int").alias("prediction"))
 
 
-def tree_nodes(tree_model, feature_names: list[str]) -> list[dict]:
-    """Nodes of a fitted tree in pre-order with parent, depth, split and the
-    class counts of the training rows reaching each node.  The node list is
-    bounded by the tree depth (at most 2^(depth+1) - 1 nodes)."""
-    root = tree_model._call_java("rootNode")
-    nodes = []
-
-    def visit(node, parent, depth):
-        node_id = len(nodes)
-        stats = node.impurityStats().stats()
-        is_leaf = node.getClass().getSimpleName() == "LeafNode"
-        row = {"node_id": node_id, "parent_id": parent, "depth": depth, "feature": None, "threshold": None,
-               "impurity": float(node.impurity()), "n_neg": int(round(stats[0])),
-               "n_pos": int(round(stats[1])) if len(stats) > 1 else 0, "is_leaf": is_leaf}
-        nodes.append(row)
-        if not is_leaf:
-            split = node.split()
-            row["feature"] = feature_names[split.featureIndex()]
-            row["threshold"] = float(split.threshold())
-            visit(node.leftChild(), node_id, depth + 1)
-            visit(node.rightChild(), node_id, depth + 1)
-
-    visit(root, None, 0)
-    return nodes
+def tree_node_table(spark, tree_path: str, feature_names: list[str], max_depth: int) -> DataFrame:
+    """Node table of a saved decision tree: node_id (root 0), parent_id, depth,
+    feature name and threshold of the split (rows with feature <= threshold go
+    left), Gini impurity and class counts of the training rows reaching the
+    node, and is_leaf.  Read from the model's saved node data; depth comes
+    from one parent join per tree level."""
+    data = spark.read.parquet(f"{tree_path}/data")
+    names = F.array(*[F.lit(n) for n in feature_names])
+    counts = F.col("impurityStats")
+    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+    gini = F.lit(1.0) - F.aggregate(counts, F.lit(0.0), lambda a, x: a + (x / total) * (x / total))
+    is_leaf = F.col("leftChild") < 0
+    nodes = data.select(
+        F.col("id").alias("node_id"), is_leaf.alias("is_leaf"),
+        F.when(~is_leaf, names[F.col("split.featureIndex")]).alias("feature"),
+        F.when(~is_leaf, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
+        gini.alias("impurity"),
+        F.round(counts[0]).cast("bigint").alias("n_neg"),
+        F.coalesce(F.round(F.get(counts, 1)).cast("bigint"), F.lit(0).cast("bigint")).alias("n_pos"),
+        "leftChild", "rightChild")
+    edges = nodes.where(~F.col("is_leaf")).select(
+        F.col("node_id").alias("parent_id"), F.explode(F.array("leftChild", "rightChild")).alias("node_id"))
+    with_parent = nodes.join(edges, "node_id", "left")
+    level = with_parent.where(F.col("parent_id").isNull()).select("node_id", F.lit(0).alias("depth"))
+    levels = [level]
+    for d in range(1, max_depth + 1):
+        level = edges.join(level.select(F.col("node_id").alias("parent_id")), "parent_id").select(
+            "node_id", F.lit(d).alias("depth"))
+        levels.append(level)
+    depths = levels[0]
+    for lv in levels[1:]:
+        depths = depths.unionByName(lv)
+    return with_parent.join(depths, "node_id").select(
+        F.col("node_id").cast("int"), F.col("parent_id").cast("int"), F.col("depth").cast("int"), "feature",
+        "threshold", "impurity", "n_neg", "n_pos", "is_leaf")
 
 
 def poisson1_weight(u):

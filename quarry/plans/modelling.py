@@ -290,16 +290,15 @@ def oob_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                                  test_acc.alias("test_accuracy"))
 
 
-def tree_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tree_description(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_depth: int = 4) -> DataFrame:
+    """Node-by-node description of the fitted decision tree, read back from the
+    saved model."""
     train, _ = split_frames(spark, tables_dir)
-    model = mdl.fit_pipeline(train, mdl.decision_tree())
+    model = mdl.fit_pipeline(train, mdl.decision_tree(max_depth=max_depth))
     prep, tree = model.stages[0], model.stages[-1]
-    nodes = mdl.tree_nodes(tree, prep.feature_names())
-    schema = ("node_id int, parent_id int, depth int, feature string, threshold double, impurity double, "
-              "n_neg bigint, n_pos bigint, is_leaf boolean")
-    return spark.createDataFrame([tuple(n[k] for k in ("node_id", "parent_id", "depth", "feature", "threshold",
-                                                       "impurity", "n_neg", "n_pos", "is_leaf")) for n in nodes],
-                                 schema)
+    path = _out(spark, out_dir, "decision_tree", tables_dir)
+    tree.write().overwrite().save(path)
+    return mdl.tree_node_table(spark, path, prep.feature_names(), max_depth)
 
 
 def score_passengers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -84,6 +84,9 @@ def test_tree_description_laws(spark, tables_dir):
     assert nodes.depth.max() <= 4
     leaves = nodes[nodes.is_leaf]
     assert ((leaves.n_neg + leaves.n_pos) >= 10).all()
+    tot = nodes.n_neg + nodes.n_pos
+    gini = 1 - (nodes.n_neg / tot) ** 2 - (nodes.n_pos / tot) ** 2
+    assert np.allclose(nodes.impurity, gini)
     for pid, kids in nodes.dropna(subset=["parent_id"]).groupby("parent_id"):
         parent = nodes[nodes.node_id == pid].iloc[0]
         assert kids.n_neg.sum() == parent.n_neg and kids.n_pos.sum() == parent.n_pos

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from quarry.functions.text import parse_decimal, round_half_even, strip_ws
 from quarry.operators.listings import clean_listings, null_counts_long
@@ -84,3 +85,26 @@ def test_null_counts_long_totals(spark):
     got = {r.column_name: r.n for r in null_counts_long(df).collect()}
     assert got == {"a": 2, "b": 2, "*": 4}
     assert math.isclose(sum(v for k, v in got.items() if k != "*"), got["*"])
+
+
+def test_csv_reader_maps_every_null_token(spark, tmp_path):
+    from quarry.sources.snapshot import read_csv_table
+    p = tmp_path / "t.csv"
+    p.write_text('id,age,town\n1,22.5,"Salt, upper"\n2,NA,\n3,,N/A\n4,abc,x\n')
+    schema = StructType([StructField("id", LongType()), StructField("age", DoubleType()),
+                         StructField("town", StringType())])
+    df = read_csv_table(spark, str(p), schema=schema)
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [(1, 22.5, "Salt, upper"), (2, None, None), (3, None, None), (4, None, "x")]
+
+
+def test_corpus_folder_reader_and_scan(spark, tmp_path):
+    from quarry.operators.corpus import read_corpus_folder, scan_corpus
+    d = tmp_path / "docs" / "sub"
+    d.mkdir(parents=True)
+    (d / "doc_1.txt").write_text("\n  Returns are free.  \n")
+    (d / "doc_2.txt").write_text("   ")
+    (d / "doc_3.txt.bak").write_text("old")
+    (d / "notes.md").write_text("# notes")
+    got = [tuple(r) for r in scan_corpus(read_corpus_folder(spark, str(tmp_path / "docs"))).collect()]
+    assert got == [("doc_1", "Returns are free.", "doc_1.txt")]
