@@ -124,7 +124,7 @@ def poisson1_weight(u):
 
 
 def bagged_forest_oob(train: DataFrame, id_col: str, n_trees: int, max_depth: int | None, max_features: int,
-                      seed: int = 42, parallelism: int = 4) -> DataFrame:
+                      seed: int = 42, parallelism: int = 8, rows_per_partition: int = 250_000) -> DataFrame:
     """Out-of-bag class-1 probabilities of a bagged forest.
 
     Each tree gets an explicit bootstrap: a Poisson(1) weight per row derived
@@ -133,7 +133,11 @@ def bagged_forest_oob(train: DataFrame, id_col: str, n_trees: int, max_depth: in
     it left out (weight 0); a row's out-of-bag probability is the mean over
     those trees.  Rows never left out are absent."""
     prep = preprocessor().fit(train)
-    feats = prep.transform(train).select(id_col, "label", "features").cache()
+    feats = prep.transform(train).select(id_col, "label", "features")
+    # Hundreds of small fits: size partitions to the rows (about rows_per_partition
+    # each) so per-task overhead does not dominate each tree level.
+    n = feats.count()
+    feats = feats.repartition(max(1, math.ceil(n / rows_per_partition))).cache()
 
     def one(t):
         u = F.pmod(F.xxhash64(F.lit(seed), F.lit(t), F.col(id_col)), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
