@@ -157,12 +157,13 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, *, k: int = 3, kind: str
         # Every question met every document in one task: its k rows are final.
         return partial.select("qid", "rank", "did", "similarity")
     w = Window.partitionBy("qid").orderBy(F.desc_nulls_last("similarity"), F.asc("did"))
+    partial = partial.dropDuplicates(["qid", "did"])
     return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "qid", F.col("rank").cast("int"), "did", "similarity")
 
 
 def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, *, k: int = 3, clusters: int | None = None,
-                        probes: int | None = None, seed: int = 42, q_block_rows: int = 1024,
+                        probes: int | None = None, spill: int = 2, seed: int = 42, q_block_rows: int = 1024,
                         d_block_rows: int = 8192) -> DataFrame:
     """Approximate top-k cosine: cluster the documents, probe the nearest
     clusters of each question, rank the candidates exactly."""
@@ -179,23 +180,29 @@ def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, *, k: int = 3, clus
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
                    predictionCol="part", maxIter=10, initSteps=2).fit(unit_docs)
     centers = [c.tolist() for c in model.clusterCenters()]
-    placed = model.transform(unit_docs).select("did", "vec", "part")
-
-    def nearest(batches):
-        import numpy as np
-        c = np.array(centers, dtype=np.float64)
-        c = c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            q = np.array(pdf["vec"].tolist(), dtype=np.float64)
-            s = q @ c.T
-            top = np.argsort(-s, axis=1, kind="stable")[:, :probes]
-            pdf = pdf.assign(parts=[row.tolist() for row in top])
-            yield pdf[["qid", "vec", "parts"]]
-
-    q_schema = f"qid {dict(queries.dtypes)['qid']}, vec {dict(queries.dtypes)['vec']}, parts array<int>"
-    probed = queries.select("qid", "vec").mapInPandas(nearest, q_schema).select(
-        "qid", "vec", F.explode("parts").alias("part"))
+
+    def nearest(count):
+        def run(batches):
+            import numpy as np
+            c = np.array(centers, dtype=np.float64)
+            c = c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300)
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                v = np.array(pdf["vec"].tolist(), dtype=np.float64)
+                top = np.argsort(-(v @ c.T), axis=1, kind="stable")[:, :count]
+                pdf = pdf.assign(parts=[row.tolist() for row in top])
+                yield pdf[["id", "vec", "parts"]]
+        return run
+
+    def assign(df, id_col, count):
+        schema = f"id {dict(df.dtypes)[id_col]}, vec {dict(df.dtypes)['vec']}, parts array<int>"
+        out = df.select(F.col(id_col).alias("id"), "vec").mapInPandas(nearest(count), schema)
+        return out.select(F.col("id").alias(id_col), "vec", F.explode("parts").alias("part"))
+
+    # Each document is also placed in its second-nearest cluster, so a question
+    # near a cluster border still meets it; duplicates are merged before ranking.
+    placed = assign(docs.select("did", "vec"), "did", min(spill, clusters))
+    probed = assign(queries.select("qid", "vec"), "qid", probes)
     return blocked_top_k(probed, placed, k=k, kind="cosine", q_block_rows=q_block_rows,
                          d_block_rows=d_block_rows)
