@@ -134,3 +134,26 @@ FROM model_intents m JOIN generated g USING (request_id)
 """
 
 STREAM_ANSWER_QUESTIONS_SQL = ANSWER_QUESTIONS_OFFLINE_SQL
+
+LEXICAL_TOP3_RETRIEVAL_SQL = REQUESTS_CTE + r"""
+, qt AS (
+  SELECT request_id, t AS term, count(*) AS c
+  FROM (SELECT request_id, unnest(regexp_extract_all(lower(query), '[\p{L}\p{Nd}]+')) AS t FROM valid_requests)
+  GROUP BY ALL),
+dt AS (
+  SELECT doc_id, t AS term, count(*) AS c
+  FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+')) AS t FROM docs)
+  GROUP BY ALL),
+qn AS (SELECT request_id, sqrt(sum(c * c)) AS n FROM qt GROUP BY ALL),
+dn AS (SELECT doc_id, sqrt(sum(c * c)) AS n FROM dt GROUP BY ALL),
+dots AS (SELECT qt.request_id, dt.doc_id, sum(qt.c * dt.c) AS dot FROM qt JOIN dt USING (term) GROUP BY ALL),
+lex AS (
+  SELECT v.request_id, d.doc_id, coalesce(dots.dot / (qn.n * dn.n), 0.0) AS similarity
+  FROM valid_requests v CROSS JOIN docs d
+  LEFT JOIN dots ON dots.request_id = v.request_id AND dots.doc_id = d.doc_id
+  LEFT JOIN qn ON qn.request_id = v.request_id
+  LEFT JOIN dn ON dn.doc_id = d.doc_id)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, doc_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, doc_id) AS rank FROM lex)
+WHERE rank <= 3
+"""

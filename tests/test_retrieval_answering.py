@@ -163,3 +163,15 @@ def test_context_and_extractive_answer(spark):
     assert e.answer == ans.EXTRACTIVE_PREFIX + "x" * 200 and e.sources == ["a", "b"] and e.top_similarity == 0.9
     body = json.loads(ans.response_json(ans.extractive_answers(hits, index).drop("top_similarity")).first().response)
     assert body == {"answer": e.answer, "sources": ["a", "b"], "confidence": 1.0}
+
+
+def test_approximate_search_recall_on_the_tables(spark, data_root):
+    from quarry.plans.answering import approx_top3_retrieval, cosine_top3_retrieval
+    for folder in ("sf0.001", "odd"):
+        tables_dir = f"{data_root}/{folder}"
+        exact = cosine_top3_retrieval(spark, tables_dir).toPandas()
+        approx = approx_top3_retrieval(spark, tables_dir).toPandas()
+        merged = exact.merge(approx, on=["request_id", "doc_id"], how="left", suffixes=("", "_a"))
+        recall = merged.groupby("request_id")["rank_a"].apply(lambda s: s.notna().mean()).mean()
+        assert recall >= 0.9
+        assert approx.groupby("request_id").size().max() <= 3
