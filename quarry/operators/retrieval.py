@@ -171,6 +171,8 @@ def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, *, k: int = 3, clus
     from pyspark.ml.functions import array_to_vector
 
     n_docs = docs.count()
+    if n_docs == 0:
+        return blocked_top_k(queries, docs, k=k, kind="cosine")
     if clusters is None:
         clusters = max(1, int(round(math.sqrt(n_docs / 4))))
     if probes is None:
