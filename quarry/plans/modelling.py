@@ -10,6 +10,7 @@ test rows leaks into training.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -243,8 +244,12 @@ def _grid_rows(spark: SparkSession, metrics: list[float]) -> DataFrame:
                                        "mean_cv_accuracy double, best boolean")
 
 
-def tune_forest(spark: SparkSession, train: DataFrame, parallelism: int = 4):
+def tune_forest(spark: SparkSession, train: DataFrame, parallelism: int = 8, rows_per_partition: int = 250_000):
     folds = spl.stratified_folds(train, "passenger_id", "survived", 5)
+    # Ninety fits of many trees each: size partitions to the rows so per-task
+    # overhead does not dominate every tree level, and keep the folds cached.
+    n = folds.count()
+    folds = folds.repartition(max(1, math.ceil(n / rows_per_partition))).cache()
     cv_model, metrics = mdl.grid_search(folds, GRID, 5, SEED, parallelism)
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     return cv_model.bestModel, metrics, best

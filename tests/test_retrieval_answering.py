@@ -175,3 +175,20 @@ def test_approximate_search_recall_on_the_tables(spark, data_root):
         recall = merged.groupby("request_id")["rank_a"].apply(lambda s: s.notna().mean()).mean()
         assert recall >= 0.9
         assert approx.groupby("request_id").size().max() <= 3
+
+
+def test_caller_supplied_encoder_runs_in_batches(spark):
+    from quarry.operators.corpus import encoder_udf, hashed_term_vectors
+
+    def make_encoder():
+        # A made-up encoder for the test: text length and vowel count.
+        def encode(texts):
+            return np.array([[len(t), sum(ch in "aeiou" for ch in t)] for t in texts], dtype=np.float32)
+        return encode
+
+    df = spark.createDataFrame([("hello",), ("gift cards",)], "text string")
+    enc = encoder_udf(make_encoder, dim=2, batch_size=1)
+    got = [r[0] for r in df.select(enc("text")).collect()]
+    assert got == [[5.0, 2.0], [10.0, 2.0]]
+    vecs = [r.embedding for r in hashed_term_vectors(df, "text", dim=8).collect()]
+    assert all(len(v) == 8 and abs(sum(x * x for x in v) - 1) < 1e-5 for v in vecs)
