@@ -124,7 +124,7 @@ def poisson1_weight(u):
 
 
 def bagged_forest_oob(train: DataFrame, id_col: str, n_trees: int, max_depth: int | None, max_features: int,
-                      seed: int = 42, parallelism: int = 8, rows_per_partition: int = 250_000) -> DataFrame:
+                      seed: int = 42, parallelism: int = 16, rows_per_partition: int = 250_000) -> DataFrame:
     """Out-of-bag class-1 probabilities of a bagged forest.
 
     Each tree gets an explicit bootstrap: a Poisson(1) weight per row derived
