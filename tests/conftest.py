@@ -12,10 +12,11 @@ def spark(tmp_path_factory):
     base = tmp_path_factory.mktemp("spark")
     session = build_session(master="local[4]", shuffle_partitions=4, extra={
         "spark.sql.warehouse.dir": str(base / "warehouse"),
-        "spark.checkpoint.dir": str(base / "checkpoints"),
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(base / "checkpoints"))
     yield session
     session.stop()
 
