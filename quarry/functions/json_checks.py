@@ -19,12 +19,16 @@ def parse_object(text: Column) -> Column:
     """The variant of ``text`` when, ignoring surrounding white space, it is a
     single JSON object; NULL otherwise.
 
-    The parser stops after the first complete value, so text that does not end
-    with the closing brace (trailing prose, a code fence) is rejected here.
+    The parser stops after the first complete value.  Anything after it shows when
+    the text is parsed again inside an array, which then fails or has further
+    elements, and inside an object, which a closing bracket in the text would break.
     """
     t = strip_ws(text)
     v = F.try_parse_json(t)
-    return F.when(t.endswith("}") & F.schema_of_variant(v).startswith("OBJECT"), v)
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    alone = (F.size(elements) == 1) & member.isNotNull()
+    return F.when(alone & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def field_type(v: Column, path: str) -> Column:

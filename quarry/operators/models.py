@@ -3,17 +3,17 @@ scoring, tree description, out-of-bag accuracy and grid search."""
 
 from __future__ import annotations
 
-import json
+import functools
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.features import TabularPreprocessor
@@ -24,6 +24,8 @@ REGRESSION_NUMERIC = ["pclass", "age", "sibsp", "parch", "survived"]
 
 # Deepest tree MLlib grows; stands for "no depth limit".
 MAX_TREE_DEPTH = 30
+# Split points tried per numeric feature at most, spread over its quantiles.
+MAX_BINS = 256
 
 
 def preprocessor(numeric=None, categorical=None, array_col: str = "") -> TabularPreprocessor:
@@ -41,7 +43,7 @@ def logistic_regression(n_train: int, max_iter: int = 1000) -> LogisticRegressio
 
 def decision_tree(max_depth: int = 4, min_leaf: int = 10, seed: int = 42) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
-                                  minInstancesPerNode=min_leaf, impurity="gini", maxBins=256, seed=seed)
+                                  minInstancesPerNode=min_leaf, impurity="gini", maxBins=MAX_BINS, seed=seed)
 
 
 def random_forest(n_trees: int = 200, max_depth: int | None = None, max_features: int = 2, seed: int = 42,
@@ -49,7 +51,7 @@ def random_forest(n_trees: int = 200, max_depth: int | None = None, max_features
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=n_trees,
                                 maxDepth=max_depth if max_depth is not None else MAX_TREE_DEPTH,
                                 featureSubsetStrategy=str(max_features), impurity="gini", bootstrap=bootstrap,
-                                maxBins=256, seed=seed, subsamplingRate=1.0, maxMemoryInMB=2048,
+                                maxBins=MAX_BINS, seed=seed, subsamplingRate=1.0, maxMemoryInMB=2048,
                                 cacheNodeIds=True)
     if weight_col:
         rf.setWeightCol(weight_col)
@@ -124,62 +126,110 @@ def poisson1_weight(u):
 
 
 def bagged_forest_oob(train: DataFrame, id_col: str, n_trees: int, max_depth: int | None, max_features: int,
-                      seed: int = 42, parallelism: int = 16, rows_per_partition: int = 250_000) -> DataFrame:
+                      seed: int = 42, bags: int = 20, parallelism: int = 4, rows_per_partition: int = 250_000) -> DataFrame:
     """Out-of-bag class-1 probabilities of a bagged forest.
 
-    Each tree gets an explicit bootstrap: a Poisson(1) weight per row derived
-    from a hash of (seed, tree, id), so membership is reproducible and
-    known.  Each tree is fitted on its weighted rows and scores only the rows
-    it left out (weight 0); a row's out-of-bag probability is the mean over
-    those trees.  Rows never left out are absent."""
+    MLlib doesn't tell which rows its trees left out, so the bootstrap samples are
+    drawn here: a Poisson(1) weight per row and bag from a hash of (seed, bag, id).
+    The trees are spread over ``bags`` samples; those of one sample differ by the
+    features they may split on.  A row's probability is the mean over the trees whose
+    sample left it out (weight 0).  Rows never left out are absent."""
     prep = preprocessor().fit(train)
     feats = prep.transform(train).select(id_col, "label", "features")
-    # Hundreds of small fits: size partitions to the rows (about rows_per_partition
-    # each) so per-task overhead does not dominate each tree level.
-    n = feats.count()
-    feats = feats.repartition(max(1, math.ceil(n / rows_per_partition))).cache()
+    # Many small fits: size partitions to the rows so per-task overhead does not
+    # dominate each tree level.
+    feats = feats.repartition(max(1, math.ceil(feats.count() / rows_per_partition))).cache()
+    bags = min(bags, n_trees)
 
-    def one(t):
-        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(t), F.col(id_col)), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
+    def one(bag):
+        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(bag), F.col(id_col)), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
         weighted = feats.withColumn("w", poisson1_weight(u).cast("double"))
-        tree = random_forest(1, max_depth, max_features, seed + t, weight_col="w", bootstrap=False)
-        model = tree.fit(weighted.where(F.col("w") > 0))
-        oob = weighted.where(F.col("w") == 0)
-        scored = model.transform(oob).select(id_col, "label", vector_to_array("probability")[1].alias("p"))
-        return scored
+        trees = n_trees // bags + (bag < n_trees % bags)
+        forest = random_forest(trees, max_depth, max_features, seed + bag, weight_col="w", bootstrap=False)
+        scored = forest.fit(weighted.where(F.col("w") > 0)).transform(weighted.where(F.col("w") == 0))
+        return scored.select(id_col, "label", vector_to_array("probability")[1].alias("p"), F.lit(trees).alias("trees"))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(one, range(n_trees)))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    out = rows.groupBy(id_col, "label").agg(F.avg("p").alias("probability"))
+        rows = functools.reduce(DataFrame.unionByName, pool.map(one, range(bags)))
+    return rows.groupBy(id_col, "label").agg((F.sum(F.col("p") * F.col("trees")) / F.sum("trees")).alias("probability"))
+
+
+def forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel, folder: str) -> dict[str, np.ndarray]:
+    """A fitted forest as arrays over its nodes, read from its saved form: ``root`` by
+    tree; ``feature``, ``threshold``, ``left``, ``right`` (the node itself at a leaf) and
+    ``p`` (share of class 1) by node.  As large as the model itself."""
+    forest.write().overwrite().save(folder)
+    node = F.col("nodeData")
+    stats = node["impurityStats"]
+    rows = spark.read.parquet(f"{folder}/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("id"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+        node["split"]["featureIndex"].alias("feature"), F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"),
+        (F.coalesce(F.get(stats, 1), F.lit(0.0)) / F.aggregate(stats, F.lit(0.0), lambda a, x: a + x)).alias("p")).toPandas()
+    rows = rows.sort_values(["tree", "id"], ignore_index=True)
+    root = np.flatnonzero(rows["id"].to_numpy() == 0)
+    first = root[np.cumsum(rows["id"].to_numpy() == 0) - 1]
+    leaf = rows["left"].to_numpy() < 0
+    at = np.arange(len(rows))
+    return {"root": root, "feature": np.where(leaf, 0, rows["feature"].fillna(0)).astype(np.int64), "threshold": rows["threshold"].fillna(0).to_numpy(float),
+            "left": np.where(leaf, at, first + rows["left"]), "right": np.where(leaf, at, first + rows["right"]), "p": rows["p"].to_numpy(float)}
+
+
+def cut_forest_probabilities(nodes: dict[str, np.ndarray], features: np.ndarray, depths: list[int], sizes: list[int]) -> np.ndarray:
+    """Class-1 probabilities (row, depth, size) of the forests that result from cutting
+    the trees at each depth and taking only the first trees."""
+    at = np.tile(nodes["root"], (len(features), 1))
+    out = np.zeros((len(features), len(depths), len(sizes)))
+    for depth in range(max(depths) + 1):
+        for i in np.flatnonzero(np.array(depths) == depth):
+            total = np.cumsum(nodes["p"][at], axis=1)
+            out[:, i] = total[:, np.array(sizes) - 1] / np.array(sizes)
+        below = np.take_along_axis(features, nodes["feature"][at], axis=1) <= nodes["threshold"][at]
+        at = np.where(below, nodes["left"][at], nodes["right"][at])
     return out
 
 
-def grid_search(train_with_folds: DataFrame, grid: list[dict], folds: int = 5, seed: int = 42,
-                parallelism: int = 4):
-    """Cross-validated accuracy of every forest setting; preprocessing is
-    refitted inside each fold because the whole pipeline is the estimator.
-    Returns (rows, best_params) with rows in grid order."""
-    rf = random_forest(seed=seed)
-    pipe = Pipeline(stages=[preprocessor(), rf])
-    maps = []
-    for g in grid:
-        maps.append({rf.numTrees: g["n_trees"],
-                     rf.maxDepth: g["max_depth"] if g["max_depth"] is not None else MAX_TREE_DEPTH,
-                     rf.featureSubsetStrategy: str(g["max_features_n"])})
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, numFolds=folds, foldCol="fold",
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label"),
-                        parallelism=parallelism, seed=seed)
-    model = cv.fit(train_with_folds)
-    return model, list(model.avgMetrics)
+def grid_search(train_with_folds: DataFrame, grid: list[dict], folder: str, folds: int = 5, seed: int = 42,
+                parallelism: int = 4) -> list[tuple[int, int, int, int]]:
+    """(setting, fold, n, correct) for every forest setting and fold.
+
+    One forest per fold and feature count, grown with the most trees and without a depth
+    limit, holds all smaller settings: a tree grown to depth 4 is the deep tree cut at
+    depth 4, and any hundred of its trees are a forest of a hundred.  Preprocessing is
+    refitted in each fold on its training part.  ``folder`` takes the fitted forests."""
+    limit = lambda g: MAX_TREE_DEPTH if g["max_depth"] is None else g["max_depth"]
+    depths, sizes = sorted({limit(g) for g in grid}), sorted({g["n_trees"] for g in grid})
+
+    def one(job):
+        fold, width = job
+        part = train_with_folds.where(F.col("fold") != fold)
+        prep = preprocessor(array_col="features_array").fit(part)
+        forest = random_forest(max(sizes), max(depths) if max(depths) < MAX_TREE_DEPTH else None, width, seed).fit(prep.transform(part))
+        nodes = forest_nodes(train_with_folds.sparkSession, forest, f"{folder}/forest-{fold}-{width}")
+        held = train_with_folds.sparkSession.sparkContext.broadcast(nodes)  # as Spark sends the model itself
+
+        def judge(batches):
+            for batch in batches:
+                if len(batch):
+                    p = cut_forest_probabilities(held.value, np.stack(batch["features_array"]), depths, sizes)
+                    right = (p > 0.5) == (batch["label"].to_numpy() > 0.5)[:, None, None]
+                    yield pd.DataFrame([{"n": len(batch), "correct": right.sum(axis=0).ravel()}])
+
+        sums = prep.transform(train_with_folds.where(F.col("fold") == fold)).select("features_array", "label").mapInPandas(
+            judge, "n long, correct array<long>").agg(F.sum("n"), *[F.sum(F.col("correct")[i]) for i in range(len(depths) * len(sizes))]).first()
+        return job, sums[0] or 0, np.array([x or 0 for x in sums[1:]]).reshape(len(depths), len(sizes))
+
+    widths = sorted({g["max_features_n"] for g in grid})
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = {job: (n, correct) for job, n, correct in pool.map(one, [(f, w) for f in range(folds) for w in widths])}
+    out = []
+    for i, g in enumerate(grid):
+        for fold in range(folds):
+            n, correct = found[fold, g["max_features_n"]]
+            out.append((i, fold, int(n), int(correct[depths.index(limit(g)), sizes.index(g["n_trees"])])))
+    return out
 
 
 def linear_regression() -> LinearRegression:
     return LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0,
                             elasticNetParam=0.0, fitIntercept=True, standardization=False)
 
-
-def dumps(obj) -> str:
-    return json.dumps(obj, sort_keys=True)

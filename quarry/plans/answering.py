@@ -197,3 +197,48 @@ def embed_texts(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataFram
         F.lit("question").alias("kind"), F.col("request_id").cast("string").alias("id"), F.col("query").alias("text"))
     both = docs.unionByName(qs)
     return corpus.hashed_term_vectors(both, "text", "embedding", dim).select("kind", "id", "embedding")
+
+
+def answer_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, refusals, failures and confidence per pair of keyword and model intent,
+    to choose between offline and model mode."""
+    valid = valid_requests(spark, tables_dir)
+    replies = read_table(spark, tables_dir, "model_replies")
+    offline = offline_answers(valid, index(spark, tables_dir)).select(
+        "request_id", F.col("intent").alias("offline_intent"), (F.size("sources") == 0).alias("refused"))
+    by_model = ans.model_intent(valid.select("request_id"), replies).select("request_id", F.col("intent").alias("model_intent"))
+    generated = ans.first_valid_answer(valid, replies).select("request_id", "valid_attempt", F.col("confidence").alias("own"))
+    failed = F.col("valid_attempt").isNull()
+    counts = offline.join(by_model, "request_id").join(generated, "request_id").groupBy("offline_intent", "model_intent").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("refused").alias("offline_refused"), F.count_if(failed).alias("model_failed"),
+        F.avg(F.when(~failed, F.col("own"))).alias("mean_confidence"))
+    intents = (ans.POLICY, ans.GENERAL)
+    pairs = spark.createDataFrame([(a, b) for a in intents for b in intents], "offline_intent string, model_intent string")
+    return pairs.join(counts, ["offline_intent", "model_intent"], "left").fillna(0, ["requests", "offline_refused", "model_failed"])
+
+
+def answer_source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources that model answers cite without having been shown them."""
+    valid = valid_requests(spark, tables_dir)
+    replies = read_table(spark, tables_dir, "model_replies")
+    answered = ans.first_valid_answer(valid, replies).where("valid_attempt is not null").select("request_id", "sources")
+    policy = ans.model_intent(valid.select("request_id", "query_embedding"), replies).where(F.col("intent") == ans.POLICY)
+    shown = _cosine_hits(policy, index(spark, tables_dir)).groupBy("request_id").agg(F.collect_set("doc_id").alias("shown"))
+    cited = F.array_distinct("sources")
+    return answered.join(shown, "request_id", "left").select(
+        "request_id", F.when(F.col("shown").isNull(), "direct").otherwise("grounded").alias("template"), F.size(cited).alias("cited"),
+        F.array_except(cited, F.coalesce("shown", F.array().cast("array<string>"))).alias("ungrounded"))
+
+
+def kb_document_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each scanned document is retrieved and cited, unused ones included."""
+    idx = index(spark, tables_dir)
+    valid = valid_requests(spark, tables_dir)
+    hits = _cosine_hits(_policy_questions(spark, tables_dir), idx).groupBy("doc_id", "request_id").agg(F.min("rank").alias("rank"))
+    retrieved = hits.groupBy("doc_id").agg(F.count(F.lit(1)).alias("retrieved"), F.count_if(F.col("rank") == 1).alias("top_hit"))
+    answers = ans.first_valid_answer(valid, read_table(spark, tables_dir, "model_replies")).where("valid_attempt is not null")
+    cited = answers.select(F.explode(F.array_distinct("sources")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("cited"))
+    indexed = idx.select("doc_id", F.lit(True).alias("indexed")).distinct()
+    return (kb_corpus_scan(spark, tables_dir).select("doc_id").distinct().join(indexed, "doc_id", "left")
+            .join(retrieved, "doc_id", "left").join(cited, "doc_id", "left")
+            .select("doc_id", F.coalesce("indexed", F.lit(False)).alias("indexed"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("retrieved", "top_hit", "cited")]))

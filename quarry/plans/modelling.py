@@ -9,6 +9,7 @@ test rows leaks into training.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 
@@ -22,7 +23,7 @@ from quarry.operators import models as mdl
 from quarry.operators import splits as spl
 from quarry.operators.imbalance import oversample_minority
 from quarry.session import output_path
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import new_version, read_current, write_table
 from quarry.sources.snapshot import read_csv_snapshot
 from quarry.sources.tables import PASSENGERS, read_table
 
@@ -183,19 +184,36 @@ def _metrics_row(scored: DataFrame, name_col: str, name: str, with_auc: bool = T
     return m.select(F.lit(name).alias(name_col), *[c for c in m.columns])
 
 
-def _comparison(train: DataFrame, test: DataFrame) -> DataFrame:
+def _scored_models(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
+    """The test rows as scored by each classifier."""
     n_train = train.count()
-    rows = None
-    for name in MODEL_ORDER:
-        scored = _fit_and_score(train, test, _estimator(name, n_train)).cache()
-        row = _metrics_row(scored, "model", name)
-        rows = row if rows is None else rows.unionByName(row)
-    return rows.select("model", "accuracy", "precision", "recall", "f1", "auc")
+    return {name: _fit_and_score(train, test, _estimator(name, n_train)).cache() for name in MODEL_ORDER}
+
+
+def _comparison(scored: dict[str, DataFrame]) -> DataFrame:
+    rows = [_metrics_row(df, "model", name) for name, df in scored.items()]
+    return functools.reduce(DataFrame.unionByName, rows).select("model", "accuracy", "precision", "recall", "f1", "auc")
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train, test = split_frames(spark, tables_dir)
-    return _comparison(train, test)
+    return _comparison(_scored_models(*split_frames(spark, tables_dir)))
+
+
+def _per_model(spark: SparkSession, tables_dir: str, measure) -> DataFrame:
+    """``measure`` of each classifier's scored test rows (label, prediction, score), with the model's name."""
+    rows = [measure(df.select(F.col("survived").alias("label"), "prediction", F.col("probability").alias("score")))
+            .select(F.lit(name).alias("model"), "*") for name, df in _scored_models(*split_frames(spark, tables_dir)).items()]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
+def model_confusion_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion matrix of each classifier on the test rows."""
+    return _per_model(spark, tables_dir, met.confusion_matrix)
+
+
+def model_roc_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC curve of each classifier on the test rows."""
+    return _per_model(spark, tables_dir, met.roc_curve)
 
 
 def best_model_by_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +228,9 @@ def imbalance_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _imbalance(train, test)
 
 
-def _imbalance(train: DataFrame, test: DataFrame) -> DataFrame:
-    baseline = _fit_and_score(train, test, mdl.random_forest(200, None, 2, SEED))
+def _imbalance(train: DataFrame, test: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+    """``baseline``: the test rows as scored by the plain forest, if already at hand."""
+    baseline = baseline if baseline is not None else _fit_and_score(train, test, mdl.random_forest(200, None, 2, SEED))
     weights = _class_weights(train).select("survived", F.col("weight").alias("w"))
     weighted_train = train.join(F.broadcast(weights), "survived")
     balanced = _fit_and_score(weighted_train, test, mdl.random_forest(200, None, 2, SEED, weight_col="w"))
@@ -236,63 +255,72 @@ def _chain(prep, model) -> PipelineModel:
 
 # -- tuning ----------------------------------------------------------------------
 
-def _grid_rows(spark: SparkSession, metrics: list[float]) -> DataFrame:
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [(g["n_trees"], g["max_depth"], g["max_features"], float(m), i == best)
-            for i, (g, m) in enumerate(zip(GRID, metrics))]
-    return spark.createDataFrame(rows, "n_trees int, max_depth int, max_features string, "
-                                       "mean_cv_accuracy double, best boolean")
+def _tune(spark: SparkSession, raw: DataFrame, train: DataFrame, path: str) -> DataFrame:
+    """Search the grid, refit the best setting on all training rows, save that pipeline
+    and write one row per setting and fold, with the pipeline's address."""
+    folds = spl.stratified_folds(train, "passenger_id", "survived", 5)
+    # Hundreds of trees per fit: size partitions to the rows so per-task overhead
+    # does not dominate every tree level, and keep the folds cached.
+    folds = folds.repartition(max(1, math.ceil(folds.count() / 250_000))).cache()
+    version = new_version(path)
+    found = mdl.grid_search(folds, GRID, f"{version}-forests", 5, SEED)
+    mean = [sum(c / n for i, _, n, c in found if i == k and n) / 5 for k in range(len(GRID))]
+    best = max(range(len(GRID)), key=lambda k: (mean[k], -k))
+    forest = mdl.random_forest(GRID[best]["n_trees"], GRID[best]["max_depth"], GRID[best]["max_features_n"], SEED)
+    mdl.fit_pipeline(folds, forest).save(f"{version}-pipeline")
+    folds.unpersist()
+    rows = [(i, GRID[i]["n_trees"], GRID[i]["max_depth"], GRID[i]["max_features"], fold, n, c, c / n if n else None, i == best, f"{version}-pipeline")
+            for i, fold, n, c in found]
+    return write_table(spark.createDataFrame(rows, "setting int, n_trees int, max_depth int, max_features string, fold int, n bigint, "
+                                                   "correct bigint, accuracy double, best boolean, pipeline string"), path)
+
+
+def _tuning_result(spark: SparkSession, tables_dir: str, out_dir: str | None, raw: DataFrame | None = None,
+                   train: DataFrame | None = None, again: bool = False) -> DataFrame:
+    """The tuning rows for these passengers: those written earlier for equal rows,
+    else, or if ``again``, those of a new search."""
+    raw = raw if raw is not None else passengers(spark, tables_dir)
+    n, total = raw.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    path = _out(spark, out_dir, f"tuning-{n}-{total}", tables_dir)
+    found = None if again else read_current(spark, path)
+    if found is None:
+        found = _tune(spark, raw, train if train is not None else split_frames(spark, tables_dir, raw)[0], path)
+    return found
 
 
-def tune_forest(spark: SparkSession, train: DataFrame, parallelism: int = 8, rows_per_partition: int = 250_000):
-    folds = spl.stratified_folds(train, "passenger_id", "survived", 5)
-    # Ninety fits of many trees each: size partitions to the rows so per-task
-    # overhead does not dominate every tree level, and keep the folds cached.
-    n = folds.count()
-    folds = folds.repartition(max(1, math.ceil(n / rows_per_partition))).cache()
-    cv_model, metrics = mdl.grid_search(folds, GRID, 5, SEED, parallelism)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    return cv_model.bestModel, metrics, best
+def _tuned_pipeline(tuning: DataFrame) -> PipelineModel:
+    return PipelineModel.load(tuning.select("pipeline").first()[0])
 
 
 def grid_search_forest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validated grid search; the best setting refitted on all training
     rows is saved with its preprocessing."""
-    train, _ = split_frames(spark, tables_dir)
-    best_model, metrics, _ = tune_forest(spark, train)
-    best_model.write().overwrite().save(_out(spark, out_dir, "tuned_pipeline", tables_dir))
-    return write_table(_grid_rows(spark, metrics), _out(spark, out_dir, "grid_search", tables_dir))
+    return _grid_means(_tuning_result(spark, tables_dir, out_dir, again=True))
 
 
-def _tuning_result(spark: SparkSession, tables_dir: str, out_dir: str | None):
-    """(pipeline, grid rows) saved by grid_search_forest for this input, run
-    the search first when there is none."""
-    try:
-        model = PipelineModel.load(_out(spark, out_dir, "tuned_pipeline", tables_dir))
-        grid = spark.read.parquet(_out(spark, out_dir, "grid_search", tables_dir))
-        grid.first()
-        return model, grid
-    except Exception:
-        grid = grid_search_forest(spark, tables_dir, out_dir)
-        return PipelineModel.load(_out(spark, out_dir, "tuned_pipeline", tables_dir)), grid
+def _grid_means(tuning: DataFrame) -> DataFrame:
+    return tuning.groupBy("setting", "n_trees", "max_depth", "max_features", "best").agg(
+        F.avg("accuracy").alias("mean_cv_accuracy")).select("n_trees", "max_depth", "max_features", "mean_cv_accuracy", "best")
 
 
-def _tuned(spark: SparkSession, tables_dir: str, out_dir: str | None) -> PipelineModel:
-    return _tuning_result(spark, tables_dir, out_dir)[0]
+def grid_search_by_fold(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tuning search fold by fold: rows, correct predictions and accuracy per setting."""
+    return _tuning_result(spark, tables_dir, out_dir).drop("setting", "pipeline")
 
 
 def oob_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     train, test = split_frames(spark, tables_dir)
-    best_model, grid = _tuning_result(spark, tables_dir, out_dir)
-    # One row: the best setting.
-    best = grid.where("best").first()
+    return _oob_accuracy(train, test, _tuning_result(spark, tables_dir, out_dir))
+
+
+def _oob_accuracy(train: DataFrame, test: DataFrame, tuning: DataFrame) -> DataFrame:
+    best = tuning.where("best").groupBy("n_trees", "max_depth", "max_features").agg(F.avg("accuracy").alias("mean")).first()
     n_features = {"sqrt": 2, "log2": 3}[best["max_features"]]
     oob = mdl.bagged_forest_oob(train, "passenger_id", best["n_trees"], best["max_depth"], n_features, SEED)
-    oob_acc = oob.agg(F.avg(((F.col("probability") > 0.5).cast("double") == F.col("label")).cast("double"))).scalar()
-    scored = mdl.score(best_model, test, ["survived"])
-    test_acc = scored.agg(F.avg((F.col("prediction") == F.col("survived")).cast("double"))).scalar()
-    return spark.range(1).select(oob_acc.alias("oob_accuracy"), F.lit(float(best["mean_cv_accuracy"])).alias("cv_accuracy"),
-                                 test_acc.alias("test_accuracy"))
+    oob_acc = oob.agg(F.avg(((F.col("probability") > 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
+    scored = mdl.score(_tuned_pipeline(tuning), test, ["survived"])
+    return scored.agg(F.avg((F.col("prediction") == F.col("survived")).cast("double")).alias("test_accuracy")).select(
+        F.lit(oob_acc).cast("double").alias("oob_accuracy"), F.lit(best["mean"]).alias("cv_accuracy"), "test_accuracy")
 
 
 def tree_description(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_depth: int = 4) -> DataFrame:
@@ -301,20 +329,20 @@ def tree_description(spark: SparkSession, tables_dir: str, out_dir: str | None =
     train, _ = split_frames(spark, tables_dir)
     model = mdl.fit_pipeline(train, mdl.decision_tree(max_depth=max_depth))
     prep, tree = model.stages[0], model.stages[-1]
-    path = _out(spark, out_dir, "decision_tree", tables_dir)
-    tree.write().overwrite().save(path)
+    path = new_version(_out(spark, out_dir, "decision_tree", tables_dir))
+    tree.save(path)
     return mdl.tree_node_table(spark, path, prep.feature_names(), max_depth)
 
 
 def score_passengers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    model = _tuned(spark, tables_dir, out_dir)
+    model = _tuned_pipeline(_tuning_result(spark, tables_dir, out_dir))
     return mdl.score(model, passengers(spark, tables_dir), ["passenger_id"])
 
 
 def model_save_reload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    model = _tuned(spark, tables_dir, out_dir)
-    path = _out(spark, out_dir, "tuned_pipeline_copy", tables_dir)
-    model.write().overwrite().save(path)
+    model = _tuned_pipeline(_tuning_result(spark, tables_dir, out_dir))
+    path = new_version(_out(spark, out_dir, "tuned_pipeline_copy", tables_dir))
+    model.save(path)
     again = PipelineModel.load(path)
     raw = passengers(spark, tables_dir)
     a = mdl.score(model, raw, ["passenger_id"])
@@ -366,15 +394,16 @@ def passenger_modelling_run(spark: SparkSession, tables_dir: str, out_dir: str |
     split = write_table(with_split(raw).select("passenger_id", "survived", "split"), _out(spark, out_dir, "split", tables_dir))
     labelled = mdl.with_label(raw.join(split.select("passenger_id", "split"), "passenger_id")).cache()
     train, test = labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
-    comparison = write_table(_comparison(train, test), _out(spark, out_dir, "model_comparison", tables_dir))
-    write_table(_imbalance(train, test), _out(spark, out_dir, "imbalance_comparison", tables_dir))
-    best_model, metrics, best = tune_forest(spark, train)
-    write_table(_grid_rows(spark, metrics), _out(spark, out_dir, "grid_search", tables_dir))
-    path = _out(spark, out_dir, "tuned_pipeline", tables_dir)
-    best_model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    a = mdl.score(best_model, labelled, ["passenger_id"])
-    b = mdl.score(reloaded, labelled, ["passenger_id"]).select("passenger_id", F.col("probability").alias("p2"))
+    scored = _scored_models(train, test)
+    comparison = write_table(_comparison(scored), _out(spark, out_dir, "model_comparison", tables_dir))
+    write_table(_imbalance(train, test, scored["random_forest"]), _out(spark, out_dir, "imbalance_comparison", tables_dir))
+    tuning = _tuning_result(spark, tables_dir, out_dir, raw, train)
+    write_table(_oob_accuracy(train, test, tuning), _out(spark, out_dir, "oob_accuracy", tables_dir))
+    reloaded = _tuned_pipeline(tuning)
+    path = new_version(_out(spark, out_dir, "tuned_pipeline_copy", tables_dir))
+    reloaded.save(path)
+    a = mdl.score(reloaded, labelled, ["passenger_id"])
+    b = mdl.score(PipelineModel.load(path), labelled, ["passenger_id"]).select("passenger_id", F.col("probability").alias("p2"))
     mismatches = a.join(b, "passenger_id").where(~F.col("probability").eqNullSafe(F.col("p2"))).count()
     if mismatches:
         raise RuntimeError(f"reloaded pipeline disagrees on {mismatches} rows")

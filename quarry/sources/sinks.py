@@ -1,15 +1,39 @@
-"""Writing result tables.  Every write replaces the table, so a rerun of a job
-gives the same tables rather than doubled ones; reading the written files back
-cuts the lineage for the steps that follow."""
+"""Writing result tables.
+
+Every write goes to a new folder below the table's path, so tables that other jobs
+or earlier results still read stay whole, also when jobs run at the same time.  A
+marker written last makes the new version the current one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def new_version(path: str) -> str:
+    """A new folder below ``path``; later ones sort after earlier ones."""
+    return f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the current version of the table at ``path`` and read it back."""
+    version = new_version(path)
+    df.write.parquet(version)
+    df.sparkSession.range(1).select(F.lit(version).alias("version")).write.parquet(f"{path}/current/{version.rpartition('/')[2]}")
+    return df.sparkSession.read.parquet(version)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table at ``path``, None if it was never written."""
+    try:
+        version = spark.read.schema("version string").parquet(f"{path}/current/*").agg(F.max("version")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return version and spark.read.parquet(version)
