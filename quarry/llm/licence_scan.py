@@ -41,10 +41,14 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+#: Template rows up to which the table of templates is sent to all executors.
+MOST_BROADCAST_ROWS = 100_000
+
+
 def _bigrams(words: Column) -> Column:
-    """The set of neighbouring word pairs, with the text's start as a word before the first."""
+    """The set of neighbouring word pairs as hashes, with the text's start as a word before the first."""
     return F.array_distinct(F.zip_with(F.concat(F.array(F.lit("")), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))), words,
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+                                       lambda a, b: F.xxhash64(a, b)))
 
 
 def scan_licences(docs: DataFrame, templates: DataFrame | None = None, least_dice: float = 0.8,
@@ -63,6 +67,7 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, least_dic
         .where(F.size("words") > 0).select("licence", _bigrams(F.col("words")).alias("of_template"))
         .withColumn("size", F.explode(F.sequence(
             F.ceil(F.size("of_template") * low - 1e-9).cast("int"), F.floor(F.size("of_template") * high + 1e-9).cast("int")))))
+    filed = F.broadcast(filed) if filed.count() <= MOST_BROADCAST_ROWS else filed
     text = F.coalesce(F.col(text_col), F.lit(""))
     passages = (
         docs.select(F.col(id_col), F.explode(F.array_distinct(F.concat(F.array(text), F.split(text, "\n")))).alias("passage"))
@@ -72,6 +77,6 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, least_dic
     dice = 2 * F.size(F.array_intersect("of_passage", "of_template")) / (F.col("size") + F.size("of_template"))
     best = (
         passages.join(filed, "size").withColumn("dice", dice).where(F.col("dice") >= least_dice)
-        .groupBy(id_col, "of_passage").agg(F.min(F.struct((-F.col("dice")).alias("distance"), "licence", "dice")).alias("best")))
+        .groupBy(id_col, F.xxhash64("of_passage").alias("passage")).agg(F.min(F.struct((-F.col("dice")).alias("distance"), "licence", "dice")).alias("best")))
     return best.groupBy(id_col, F.col("best.licence").alias("licence")).agg(
         F.max("best.dice").alias("dice"), F.count(F.lit(1)).alias("n_passages"))
