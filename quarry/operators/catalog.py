@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.profiling import exact_quantiles
 from quarry.operators.sequence import with_consecutive_ids
 
 BOOK_COLUMNS = ["book_id", "title", "price_gbp", "price_inr", "rating", "in_stock", "category_id"]
@@ -88,10 +89,9 @@ def category_price_profile(books: DataFrame, categories: DataFrame) -> DataFrame
 
 def category_price_outliers(books: DataFrame, categories: DataFrame, k: float = 1.5) -> DataFrame:
     """Per-category quartiles of price_inr, 1.5 x IQR fences and the count of
-    books strictly outside them.  Quartiles come from a partial aggregate; the
+    books strictly outside them.  No task holds a whole category; the
     one-row-per-category fence table is joined back to count outliers."""
-    q = books.groupBy("category_id").agg(
-        F.percentile("price_inr", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+    q = exact_quantiles(books, ["category_id"], [0.25, 0.75], "price_inr")
     fences = q.select(
         "category_id",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"),

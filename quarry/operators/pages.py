@@ -47,12 +47,26 @@ def decode_body(body) -> tuple:
     return charset, text
 
 
-def usable_pages(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
+#: The byte sequences of well-formed UTF-8, each byte written as the character of its value.
+UTF8_SEQUENCES = (r"[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+                  r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}")
+
+
+def decode_by_rule(body) -> tuple:
+    """As :func:`decode_body`, but by the rule itself: a body is UTF-8 if nothing is
+    left of it without its well-formed sequences."""
+    as_latin = F.decode(body, "ISO-8859-1")
+    valid = F.regexp_replace(as_latin, UTF8_SEQUENCES, "") == ""
+    return F.when(valid, "utf-8").otherwise("iso-8859-1"), F.when(valid, body.cast("string")).otherwise(as_latin)
+
+
+def usable_pages(pages: DataFrame, status: DataFrame | None = None, decode=decode_body) -> DataFrame:
     """(url, charset, html) of every URL whose current fetch has status 200."""
     status = status if status is not None else fetch_status(pages)
     current = status.where("usable").select("page_id")
-    bodies = pages.select("page_id", "url", "body").join(current, "page_id")
-    charset, text = decode_body(F.col("body"))
+    # Failed fetches leave at the scan; the join then keeps only current ones.
+    bodies = pages.where("http_status = 200").select("page_id", "url", "body").join(current, "page_id")
+    charset, text = decode(F.col("body"))
     return bodies.select("url", charset.alias("charset"), text.alias("html"))
 
 
@@ -104,46 +118,35 @@ def pagination_walk(starts: DataFrame, edges: DataFrame, status: DataFrame) -> t
     the stops at a missing or unusable URL (index_url, category_pos,
     page_no, url, reason).
 
-    Each round joins the frontier (one row per live walk) with the edge table,
-    which already carries the usability of every link target.  A walk ends
-    after a page without a next link, before an unusable or missing URL, and
-    before a URL it already visited: each frontier row carries the URLs of its
-    own walk, so the cycle test is a lookup in that row rather than a join.
-    Rounds continue until no walk is live, so every chain is followed to its
-    end.  Each round's rows are checkpointed, which keeps every plan one join
-    deep however long the chains are.
+    A page has one next link at most, so walks can be followed by jumps: each round
+    doubles the length of all jumps between usable pages and adds what the pages
+    reached so far reach by one jump.  Of several visits of a page by a walk the
+    first counts, which also ends cycles.  The rounds grow with the logarithm of the
+    longest walk; each is checkpointed.
     """
-    spark = starts.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(starts.sparkSession)
     ok = status.select("url", "usable")
     targets = ok.select(F.col("url").alias("next_url"), F.col("usable").alias("next_usable"))
     links = edges.where(F.col("next_url").isNotNull()).join(targets, "next_url", "left").select(
         "url", "next_url", "next_usable").checkpoint(eager=True)
     keys = ["index_url", "category_pos", "category_name"]
-
-    def classify(usable):
-        return (F.when(usable.isNull(), F.lit("missing"))
-                .when(~usable, F.lit("unusable")).otherwise(F.lit("visit")))
-
-    first = starts.join(ok, "url", "left").select(
-        *keys, F.lit(1).alias("page_no"), "url", F.array("url").alias("path"),
-        classify(F.col("usable")).alias("kind"))
-    step = first.checkpoint(eager=True)
-    steps = [step]
-    while True:
-        frontier = step.where(F.col("kind") == "visit")
-        if frontier.isEmpty():
+    first = starts.join(ok, "url", "left").select(*keys, F.lit(1).cast("long").alias("page_no"), "url", "usable")
+    reached = first.where("usable").drop("usable").checkpoint(eager=True)
+    jumps, length, known = links.where("next_usable").select("url", "next_url"), 1, reached.count()
+    while known:
+        further = reached.join(jumps, "url").select(*keys, (F.col("page_no") + length).alias("page_no"), F.col("next_url").alias("url"))
+        reached = reached.unionByName(further).groupBy(*keys, "url").agg(F.min("page_no").alias("page_no")).checkpoint(eager=True)
+        before, known = known, reached.count()
+        if known == before:
             break
-        moved = frontier.join(links, "url").where(~F.array_contains("path", F.col("next_url")))
-        step = moved.select(
-            *keys, (F.col("page_no") + 1).alias("page_no"), F.col("next_url").alias("url"),
-            F.concat("path", F.array("next_url")).alias("path"),
-            classify(F.col("next_usable")).alias("kind")).checkpoint(eager=True)
-        steps.append(step)
-    rows = steps[0]
-    for st in steps[1:]:
-        rows = rows.unionByName(st)
-    visited = rows.where(F.col("kind") == "visit").select(*keys, F.col("page_no").cast("int"), "url")
-    stops = rows.where(F.col("kind") != "visit").select(
-        "index_url", "category_pos", F.col("page_no").cast("int"), "url", F.col("kind").alias("reason"))
+        onward = jumps.select(F.col("url").alias("next_url"), F.col("next_url").alias("onward"))
+        jumps = jumps.join(onward, "next_url").select("url", F.col("onward").alias("next_url")).checkpoint(eager=True)
+        length *= 2
+    visited = reached.select(*keys, F.col("page_no").cast("int"), "url")
+    refused = first.where(~F.coalesce("usable", F.lit(False))).select("index_url", "category_pos", "page_no", "url", "usable")
+    ended = reached.join(links.where(~F.coalesce("next_usable", F.lit(False))), "url").select(
+        "index_url", "category_pos", (F.col("page_no") + 1).alias("page_no"), F.col("next_url").alias("url"), F.col("next_usable").alias("usable"))
+    stops = refused.unionByName(ended).select(
+        "index_url", "category_pos", F.col("page_no").cast("int"), "url",
+        F.when(F.col("usable").isNull(), "missing").otherwise("unusable").alias("reason"))
     return visited, stops

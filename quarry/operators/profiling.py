@@ -9,12 +9,14 @@ missing throughout (``nan_to_null``).
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import round_half_even
+from quarry.operators.sequence import running_totals
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -206,16 +208,41 @@ def central_tendency(df: DataFrame, columns: list[str]) -> DataFrame:
                         ((F.col("mean") > F.col("median")) & (F.col("median") > F.col("mode"))).alias("right_skew"))
 
 
+def exact_quantiles(long: DataFrame, group: list[str], probs: list[float], value: str = "value") -> DataFrame:
+    """Interpolated quantiles of ``value`` per group: the group columns and ``_q``, an array.
+
+    Rows are first counted per distinct value, then ranked by running totals in
+    (group, value) order, so even a group with most of the rows is spread over
+    tasks.  NULL values don't count; a NULL group is a group."""
+    counts = long.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_totals(counts, [*group, "_v"], ["_n"])
+    bounds = ranked.groupBy(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group)]).agg(
+        F.min(F.col("_n_cum") - F.col("_n")).alias("_start"), F.sum("_n").alias("_total"))
+    same = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group)]
+    joined = ranked.join(bounds, functools.reduce(Column.__and__, same))
+    after = F.col("_n_cum") - F.col("_start")
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((after - F.col("_n") <= rank) & (rank < after), F.col("_v")))
+
+    places = [F.lit(p) * (F.col("_total") - 1) for p in probs]
+    picked = joined.groupBy(*group, "_total").agg(
+        *[at(F.floor(x)).alias(f"_a{i}") for i, x in enumerate(places)], *[at(F.ceil(x)).alias(f"_b{i}") for i, x in enumerate(places)])
+    values = [F.when(F.floor(x) == F.ceil(x), F.col(f"_a{i}")).otherwise(
+        (F.ceil(x) - x) * F.col(f"_a{i}") + (x - F.floor(x)) * F.col(f"_b{i}")) for i, x in enumerate(places)]
+    return picked.select(*group, F.array(*values).alias("_q"))
+
+
 def iqr_fences(long: DataFrame, k: float = 1.5, approx_accuracy: int | None = None,
                group: list[str] | None = None) -> DataFrame:
     """q1, q3 and fences per (group..., column_name) of a long (column_name, value) table."""
     group = (group or []) + ["column_name"]
-    probs = F.array(F.lit(0.25), F.lit(0.75))
+    probs = [0.25, 0.75]
     if approx_accuracy:
-        q = F.percentile_approx("value", probs, approx_accuracy)
+        quartiles = long.groupBy(*group).agg(F.percentile_approx("value", F.array(*map(F.lit, probs)), approx_accuracy).alias("_q"))
     else:
-        q = F.percentile("value", probs)
-    return long.groupBy(*group).agg(q.alias("_q")).select(
+        quartiles = exact_quantiles(long, group, probs)
+    return quartiles.select(
         *group, F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("q3")
     ).withColumn("lower_fence", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
      .withColumn("upper_fence", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
@@ -366,8 +393,7 @@ def box_stats(df: DataFrame, columns: list[str], by: str, k: float = 1.5) -> Dat
         F.array(F.struct(F.col(by).alias("g"), F.lit(False).alias("all")),
                 F.struct(F.lit(None).cast(dict(df.dtypes)[by]).alias("g"), F.lit(True).alias("all")))
     ).alias("grp")).select("column_name", "value", F.col("grp.g").alias(by), F.col("grp.all").alias("_all"))
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = grouped.groupBy("column_name", by, "_all").agg(F.percentile("value", probs).alias("_q")).select(
+    q = exact_quantiles(grouped, ["column_name", by, "_all"], [0.25, 0.5, 0.75]).select(
         "column_name", by, "_all", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
@@ -376,7 +402,7 @@ def box_stats(df: DataFrame, columns: list[str], by: str, k: float = 1.5) -> Dat
                    for c in q.columns])
     cond = ((grouped["column_name"] == q["_q_column_name"]) & (grouped["_all"] == q["_q__all"])
             & grouped[by].eqNullSafe(q["_q_" + by]))
-    joined = grouped.join(q, cond)
+    joined = grouped.join(q, cond)  # one row per column and level: sent to all tasks where measured small
     inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
     out = joined.groupBy(F.col("_q_column_name").alias("column_name"), F.col("_q_" + by).alias(by),
                          "q1", "median", "q3").agg(

@@ -103,6 +103,9 @@ def _neg_euclidean_scores(qdf, ddf):
     return dist
 
 
+# Questions scored at once against a block of documents.
+SCORED_ROWS = 2048
+
 SCORERS = {"cosine": _cosine_scores, "counts": _count_scores, "euclidean": _neg_euclidean_scores}
 
 
@@ -117,15 +120,18 @@ def _block_scorer(kind, k):
         ddf = block.loc[~is_q, ["did", "vec"]].sort_values("did", kind="stable").reset_index(drop=True)
         if len(qdf) == 0 or len(ddf) == 0:
             return pd.DataFrame({c: [] for c in cols})
-        sims = score(qdf, ddf)
-        q, d, s, r = _rank_block(qdf["qid"].tolist(), ddf["did"].tolist(), sims, k)
-        return pd.DataFrame({"qid": q, "did": d, "similarity": s, "rank": r})
+        parts = []
+        for at in range(0, len(qdf), SCORED_ROWS):  # a slice's scores fit in memory
+            some = qdf.iloc[at:at + SCORED_ROWS]
+            q, d, s, r = _rank_block(some["qid"].tolist(), ddf["did"].tolist(), score(some, ddf), k)
+            parts.append(pd.DataFrame({"qid": q, "did": d, "similarity": s, "rank": r}))
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
 
 def blocked_top_k(queries: DataFrame, docs: DataFrame, *, k: int = 3, kind: str = "cosine",
-                  q_block_rows: int = 1024, d_block_rows: int = 8192) -> DataFrame:
+                  q_block_rows: int = 16384, d_block_rows: int = 8192) -> DataFrame:
     """Exact top-k per question.  ``queries`` has (qid, vec[, part]) and
     ``docs`` (did, vec[, part]); with a ``part`` column a question only meets
     documents of the same part.  Returns (qid, rank, did, similarity)."""
@@ -163,7 +169,7 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, *, k: int = 3, kind: str
 
 
 def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, *, k: int = 3, clusters: int | None = None,
-                        probes: int | None = None, spill: int = 2, seed: int = 42, q_block_rows: int = 1024,
+                        probes: int | None = None, spill: int = 2, seed: int = 42, q_block_rows: int = 16384,
                         d_block_rows: int = 8192) -> DataFrame:
     """Approximate top-k cosine: cluster the documents, probe the nearest
     clusters of each question, rank the candidates exactly."""
@@ -174,9 +180,10 @@ def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, *, k: int = 3, clus
     if n_docs == 0:
         return blocked_top_k(queries, docs, k=k, kind="cosine")
     if clusters is None:
-        clusters = max(1, int(round(math.sqrt(n_docs / 4))))
+        clusters = min(n_docs, int(math.ceil(2 * math.sqrt(n_docs))))
     if probes is None:
-        probes = max(1, min(clusters, math.ceil(clusters * 0.4)))
+        # Grows slower than the clusters, so the share of documents scored falls as they grow.
+        probes = min(clusters, math.ceil(1.6 * math.sqrt(clusters)))
     unit_docs = docs.select("did", "vec", array_to_vector(
         F.transform("vec", lambda x: x.cast("double"))).alias("features"))
     model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
