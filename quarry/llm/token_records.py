@@ -27,7 +27,7 @@ from quarry.llm.shared import schema_with
 HEAD, TAIL = "<QI", "<I"
 HEAD_BYTES, TAIL_BYTES = 12, 4
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-MOST_CACHED_WORDS = 1_000_000
+MOST_CACHED_WORDS = 250_000
 
 #: A word of Latin letters, perhaps followed by punctuation that can't belong to it.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"

@@ -20,7 +20,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text handled at once; the arrays over them take about fifty times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def word_list(text: Column) -> Column:
