@@ -27,6 +27,8 @@ MEASURES = {
 SPREADS = 3.0
 #: Groups with fewer documents use their language's thresholds, then those of all documents.
 LEAST_DOCUMENTS = 50
+#: Groups up to which the table of thresholds is sent to all executors.
+MOST_BROADCAST_GROUPS = 100_000
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -125,6 +127,7 @@ def apply_quality_rules(measured: DataFrame) -> DataFrame:
     is read twice, so hand over a stored table if it is costly.
     """
     limits = thresholds(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    limits = F.broadcast(limits) if limits.count() <= MOST_BROADCAST_GROUPS else limits
     joined = without(measured, "kept").join(
         limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     usual = F.lit(True)
