@@ -61,11 +61,11 @@ class WordTokenizer(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
-        self.tokenizer, self.kind, self.stems = Tokenizer.from_file(path), kind, {}
+        self.tokenizer, self.kind, self.parts_words = Tokenizer.from_file(path), kind, True
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelling = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        self.parts_words = all(self._by_parts(*_PLAIN(w).groups()) == self._whole(w) for w in _PROBES)
-        self.stems.clear()
+        self.parts_words = all(self[w.encode()] == self._whole(w) for w in _PROBES)
+        self.clear()
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
@@ -75,17 +75,14 @@ class WordTokenizer(dict):
 
     def _by_parts(self, letters: str, marks: str) -> bytes:
         stem = letters.lower()
-        if stem not in self.stems:
-            spelt = stem if stem.isascii() else stem.translate(self.spelling)
-            self.stems[stem] = self._packed([t.id for t in self.tokenizer.model.tokenize(spelt)])
-        if marks and marks not in self.stems:
-            self.stems[marks] = self._whole(marks)
-        return self.stems[stem] + self.stems[marks] if marks else self.stems[stem]
+        if marks or stem != letters:  # a form of a word that may be known
+            return self[stem.encode()] + (self[marks.encode()] if marks else b"")
+        spelt = stem if stem.isascii() else stem.translate(self.spelling)
+        return self._packed([t.id for t in self.tokenizer.model.tokenize(spelt)])
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) + len(self.stems) >= MOST_CACHED_WORDS:
+        if len(self) >= MOST_CACHED_WORDS:
             self.clear()
-            self.stems.clear()
         text = word.decode()
         plain = _PLAIN(text) if self.parts_words and len(word) <= 64 else None
         packed = self._by_parts(*plain.groups()) if plain else self._whole(text)
