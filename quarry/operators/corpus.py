@@ -3,9 +3,10 @@ encode texts with a caller-supplied encoder or the built-in hashed encoder."""
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_ws
@@ -54,6 +55,11 @@ def hashed_term_vectors(df: DataFrame, text_col: str, out_col: str = "embedding"
     return normed.withColumn(out_col, vector_to_array("_unit", "float32")).drop("_terms", "_tf", "_unit")
 
 
+def letter_counts(text: Column) -> Column:
+    """A plain encoder for trying out searches: how often each letter a to z occurs, in either case."""
+    return F.array(*[(F.length(text) - F.length(F.translate(text, c + c.upper(), ""))).cast("float") for c in string.ascii_lowercase])
+
+
 def encoder_udf(make_encoder: Callable[[], Callable], dim: int, batch_size: int = 256):
     """Wrap a caller-supplied sentence encoder for batched inference.
 

@@ -270,21 +270,12 @@ def rate_by_key(df: DataFrame, keys: list[str], target: str) -> DataFrame:
 
 
 def rate_by_two_keys(df: DataFrame, key1: str, key2: str, target: str) -> DataFrame:
-    """Rate for every combination of the two keys' levels, empty ones included.
-    A pivot on ``key2`` fills every level of ``key2`` for every ``key1`` level
-    (the pivot values are collected once and are bounded by Spark's pivot
-    limit), then the result is turned back to long form."""
-    t = F.col(target).cast("double")
-    wide = df.where(F.col(key1).isNotNull() & F.col(key2).isNotNull()).groupBy(key1).pivot(key2).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(t).alias("s"))
-    levels = sorted({c.rsplit("_", 1)[0] for c in wide.columns if c != key1})
-    key2_type = dict(df.dtypes)[key2]
-    structs = [F.struct(F.lit(v).cast(key2_type).alias(key2),
-                        F.coalesce(F.col(f"`{v}_n`"), F.lit(0)).alias("n"),
-                        F.col(f"`{v}_s`").alias("s")) for v in levels]
-    long = wide.select(key1, F.inline(F.array(*structs)))
-    return long.select(key1, key2, F.col("n").cast("bigint"),
-                       F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("rate"))
+    """Rate for every combination of the two keys' levels, empty ones included."""
+    rates = df.where(F.col(key1).isNotNull() & F.col(key2).isNotNull()).groupBy(key1, key2).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col(target).cast("double")).alias("rate"))
+    seconds = rates.agg(F.collect_set(key2)).scalar()  # levels, as many as the result has per first key
+    pairs = rates.select(key1).distinct().select(key1, F.explode(seconds).alias(key2))
+    return pairs.join(rates, [key1, key2], "left").select(key1, key2, F.coalesce("n", F.lit(0)).alias("n"), "rate")
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -61,6 +61,12 @@ def _cosine_scores(qdf, ddf):
         return (q @ d.T) / (np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(d, axis=1)[None, :])
 
 
+def _rounded_cosine_scores(qdf, ddf):
+    """Cosine to nine places, so that rounding errors don't order equals; 0 for a vector of zeros."""
+    import numpy as np
+    return np.round(np.nan_to_num(_cosine_scores(qdf, ddf), nan=0.0), 9)
+
+
 def _count_scores(qdf, ddf):
     """Cosine of term-count vectors via a per-block inverted index."""
     import collections
@@ -106,7 +112,7 @@ def _neg_euclidean_scores(qdf, ddf):
 # Questions scored at once against a block of documents.
 SCORED_ROWS = 2048
 
-SCORERS = {"cosine": _cosine_scores, "counts": _count_scores, "euclidean": _neg_euclidean_scores}
+SCORERS = {"cosine": _cosine_scores, "rounded_cosine": _rounded_cosine_scores, "counts": _count_scores, "euclidean": _neg_euclidean_scores}
 
 
 def _block_scorer(kind, k):
@@ -119,7 +125,7 @@ def _block_scorer(kind, k):
         qdf = block.loc[is_q, ["qid", "vec"]].reset_index(drop=True)
         ddf = block.loc[~is_q, ["did", "vec"]].sort_values("did", kind="stable").reset_index(drop=True)
         if len(qdf) == 0 or len(ddf) == 0:
-            return pd.DataFrame({c: [] for c in cols})
+            return pd.DataFrame(columns=cols, dtype=object)
         parts = []
         for at in range(0, len(qdf), SCORED_ROWS):  # a slice's scores fit in memory
             some = qdf.iloc[at:at + SCORED_ROWS]

@@ -66,3 +66,16 @@ def stratified_folds(train: DataFrame, id_col: str, stratum: str, k: int = 5, fo
     fold = F.when(r < big * n_big, F.floor(r / big)).otherwise(n_big + F.floor((r - big * n_big) / small))
     return ranked.join(F.broadcast(sizes), stratum).withColumn(fold_col, fold.cast("int")).drop(
         "_gid", "_start", "_m")
+
+
+def shuffled_columns(df: DataFrame, id_col: str, columns: list[str], shuffles: int = 5, seed: int = 42) -> DataFrame:
+    """Every row ``shuffles`` times for each of ``columns``, which ``feature`` names: that
+    column's values, missing ones included, are shuffled among the rows, the rest stays."""
+    turns = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(shuffles))).alias("_turn"))
+    turns = turns.withColumn("_h", F.when(F.col("_turn") > 0, F.xxhash64(F.lit(seed), "_turn", id_col)).otherwise(0))
+    placed = with_consecutive_ids(turns, ["_turn", "_h", id_col], "_gid").withColumn(
+        "_place", F.pmod(F.col("_gid") - 1, F.lit(max(df.count(), 1))))
+    rows = placed.where("_turn = 0").select(*df.columns, "_place", F.explode(F.array(*map(F.lit, columns))).alias("feature"))
+    givers = placed.where("_turn > 0").select("_place", F.struct(*columns).alias("_new"))
+    return rows.join(givers, "_place").select("feature", *[
+        F.when(F.col("feature") == c, F.col("_new")[c]).otherwise(F.col(c)).alias(c) if c in columns else c for c in df.columns])

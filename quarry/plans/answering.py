@@ -8,11 +8,14 @@ response schema.  Invalid requests are set aside with their raw payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import answering as ans
 from quarry.operators import corpus
+from quarry.operators import generation as gen
 from quarry.operators.retrieval import approx_top_k_cosine, blocked_top_k, terms
 from quarry.session import output_path
 from quarry.sources.sinks import write_table
@@ -115,14 +118,8 @@ def context_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ans.context_blocks(hits, idx)
 
 
-def render_prompts(spark: SparkSession, tables_dir: str, grounded: str = ans.GROUNDED_TEMPLATE,
-                   direct: str = ans.DIRECT_TEMPLATE) -> DataFrame:
-    """Grounded prompt for policy questions (by model intent) with retrieved
-    context, the direct prompt for every other valid question."""
-    replies = read_table(spark, tables_dir, "model_replies")
-    valid = valid_requests(spark, tables_dir)
-    intents = ans.model_intent(valid.select("request_id", "query", "query_embedding"), replies)
-    idx = index(spark, tables_dir)
+def _prompts(intents: DataFrame, idx: DataFrame, grounded: str, direct: str) -> DataFrame:
+    """Prompts for rows (request_id, query, query_embedding, intent)."""
     policy = intents.where(F.col("intent") == ans.POLICY)
     ctx = ans.context_blocks(_cosine_hits(policy, idx), idx)
     joined = intents.join(ctx, "request_id", "left")
@@ -133,6 +130,35 @@ def render_prompts(spark: SparkSession, tables_dir: str, grounded: str = ans.GRO
                          prompt.alias("prompt"))
 
 
+def render_prompts(spark: SparkSession, tables_dir: str, grounded: str = ans.GROUNDED_TEMPLATE,
+                   direct: str = ans.DIRECT_TEMPLATE) -> DataFrame:
+    """Grounded prompt for policy questions (by model intent) with retrieved
+    context, the direct prompt for every other valid question."""
+    valid = valid_requests(spark, tables_dir).select("request_id", "query", "query_embedding")
+    intents = ans.model_intent(valid, read_table(spark, tables_dir, "model_replies"))
+    return _prompts(intents, index(spark, tables_dir), grounded, direct)
+
+
+def answer_questions_live(spark: SparkSession, tables_dir: str, out_dir: str | None = None, ask: gen.Model | None = None,
+                          grounded: str = ans.GROUNDED_TEMPLATE, direct: str = ans.DIRECT_TEMPLATE,
+                          correction: str = gen.CORRECTION, error_answer: str = ans.ERROR_ANSWER) -> DataFrame:
+    """Answer every valid question with a language model: one call for the intent, then
+    up to three for a valid answer.  Without ``ask`` the recorded replies stand in for
+    the model.  Invalid requests are written aside."""
+    ask = ask or gen.recorded_model(read_table(spark, tables_dir, "model_replies"))
+    checked = all_requests(spark, tables_dir)
+    write_table(checked.where(~F.col("valid")).select("request_id", "received_at", "session_id", "payload"),
+                _out(spark, out_dir, "quarantine"))
+    valid = checked.where("valid").select("request_id", "query", "query_embedding")
+    # Written first, so that no question is sent to the model twice.
+    intents = write_table(ans.model_intent(valid, gen.classify_with_model(valid, ask)), _out(spark, out_dir, "intents_live"))
+    calls = gen.converse(_prompts(intents, index(spark, tables_dir), grounded, direct), ask, correction=correction)
+    answers = calls.where("last").join(intents.select("request_id", "intent"), "request_id").select(
+        "request_id", "intent", F.col("attempt").alias("attempts"), "messages", F.coalesce("answer", F.lit(error_answer)).alias("answer"),
+        F.coalesce("sources", F.array().cast("array<string>")).alias("sources"), F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
+    return write_table(answers, _out(spark, out_dir, "answers_live"))
+
+
 def reply_json_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     replies = read_table(spark, tables_dir, "model_replies").where(F.col("stage") == "answer")
     return ans.validate_replies(replies).select("request_id", "attempt", "valid", "answer", "sources", "confidence")
@@ -188,15 +214,28 @@ def response_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ans.response_json(answers)
 
 
-def embed_texts(spark: SparkSession, tables_dir: str, dim: int = 32) -> DataFrame:
-    """Encode corpus documents and valid questions with the built-in hashed
-    encoder (see :func:`quarry.operators.corpus.encoder_udf` for a real one)."""
+def embed_texts(spark: SparkSession, tables_dir: str, dim: int = 32, encode: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Encode corpus documents and valid questions with ``encode`` (see
+    :func:`quarry.operators.corpus.encoder_udf`), else with the built-in hashed encoder."""
     docs = kb_corpus_scan(spark, tables_dir).select(
         F.lit("document").alias("kind"), F.col("doc_id").alias("id"), "text")
     qs = valid_requests(spark, tables_dir).select(
         F.lit("question").alias("kind"), F.col("request_id").cast("string").alias("id"), F.col("query").alias("text"))
     both = docs.unionByName(qs)
-    return corpus.hashed_term_vectors(both, "text", "embedding", dim).select("kind", "id", "embedding")
+    encoded = both.withColumn("embedding", encode(F.col("text"))) if encode else corpus.hashed_term_vectors(both, "text", "embedding", dim)
+    return encoded.select("kind", "id", "embedding")
+
+
+def encode_and_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      encode: Callable[[Column], Column] = corpus.letter_counts, k: int = 3) -> DataFrame:
+    """Encode documents and questions, write the documents' index and find each valid
+    question's ``k`` most similar documents.  Equal similarities, to nine places, go by
+    the lower document id."""
+    docs = kb_corpus_scan(spark, tables_dir).select("doc_id", F.col("text").alias("document"), "source", encode(F.col("text")).alias("embedding"))
+    idx = write_table(docs, _out(spark, out_dir, "encoded_index"))
+    questions = valid_requests(spark, tables_dir).select(F.col("request_id").alias("qid"), encode(F.col("query")).alias("vec"))
+    return blocked_top_k(questions, idx.select(F.col("doc_id").alias("did"), F.col("embedding").alias("vec")), k=k, kind="rounded_cosine").select(
+        F.col("qid").alias("request_id"), "rank", F.col("did").alias("doc_id"), "similarity")
 
 
 def answer_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

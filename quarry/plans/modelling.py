@@ -216,6 +216,24 @@ def model_roc_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_model(spark, tables_dir, met.roc_curve)
 
 
+def permutation_importance(spark: SparkSession, tables_dir: str, shuffles: int = 5) -> DataFrame:
+    """How much test accuracy each classifier loses when one raw column's values are
+    shuffled among the test rows; mean of ``shuffles`` seeded shuffles."""
+    train, test = split_frames(spark, tables_dir)
+    n_train, columns = train.count(), mdl.NUMERIC + mdl.CATEGORICAL
+    shuffled = spl.shuffled_columns(test, "passenger_id", columns, shuffles, SEED).cache()
+    accuracy = F.avg((F.col("prediction") == F.col("survived")).cast("double"))
+
+    def losses(name: str) -> DataFrame:
+        model = mdl.fit_pipeline(train, _estimator(name, n_train))
+        whole = mdl.score(model, test, ["survived"]).agg(accuracy.alias("accuracy"))
+        return mdl.score(model, shuffled, ["feature", "survived"]).groupBy("feature").agg(accuracy.alias("shuffled_accuracy")).select(
+            F.lit(name).alias("model"), "feature", whole.scalar().alias("accuracy"), "shuffled_accuracy")
+
+    rows = functools.reduce(DataFrame.unionByName, map(losses, MODEL_ORDER))
+    return rows.withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy"))
+
+
 def best_model_by_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = model_comparison(spark, tables_dir)
     order = F.create_map(*[x for i, m in enumerate(MODEL_ORDER) for x in (F.lit(m), F.lit(i))])

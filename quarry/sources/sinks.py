@@ -37,3 +37,16 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
             raise
         return None
     return version and spark.read.parquet(version)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a stream's batch below ``path``; a replay of the batch supersedes them."""
+    attempt = new_version("").strip("/")
+    df.write.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches at ``path``, each from its last attempt."""
+    rows = spark.read.schema(f"{schema}, batch_id long, attempt string").parquet(path)
+    last = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))  # one row per batch
+    return rows.join(last, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
