@@ -80,10 +80,10 @@ def category_price_profile(books: DataFrame, categories: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("books"),
         F.count_if("in_stock").alias("in_stock_books"),
         F.avg("price_inr").alias("avg_price_inr"),
-        F.median("price_inr").alias("median_price_inr"),
         F.avg("rating").alias("avg_rating"),
     )
-    return per.join(categories, "category_id").select(
+    medians = exact_quantiles(books, ["category_id"], [0.5], "price_inr").select("category_id", F.col("_q")[0].alias("median_price_inr"))
+    return per.join(medians, "category_id", "left").join(categories, "category_id").select(
         "category_name", "books", "in_stock_books", "avg_price_inr", "median_price_inr", "avg_rating")
 
 

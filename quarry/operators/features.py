@@ -6,8 +6,8 @@ imputation, a zero std counting as 1.  Categorical columns: missing values
 take the training mode (smallest on a tie); one-hot on the sorted training
 levels with the first level dropped; an unseen level is all zeros.
 
-Fitting runs two aggregates over the training rows (medians and modes, then
-means and spreads) and keeps only those statistics and the level lists; the
+Fitting passes over the training rows for medians and modes, then for means and
+spreads, and keeps only those statistics and the level lists; the
 model is pure column expressions, so it scores any table in the JVM and
 persists inside a ``PipelineModel``.
 """
@@ -24,6 +24,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.profiling import medians_and_modes
+
 
 class _PrepParams(HasOutputCol):
     numericCols = Param(Params._dummy(), "numericCols", "numeric input columns", TypeConverters.toListString)
@@ -46,17 +48,10 @@ class TabularPreprocessor(Estimator, _PrepParams, DefaultParamsReadable, Default
     def _fit(self, df: DataFrame) -> "TabularPreprocessorModel":
         num = self.getOrDefault(self.numericCols)
         cat = self.getOrDefault(self.categoricalCols)
-        types = dict(df.dtypes)
-
-        def present(c):
-            x = F.col(c).cast("double")
-            return F.when(~F.isnan(x), x) if types[c] in ("double", "float") else x
-
-        first = df.agg(*[F.median(present(c)).alias(f"med_{c}") for c in num],
-                       *[F.mode(F.col(c), deterministic=True).alias(f"mode_{c}") for c in cat]).first()
-        medians = [float(first[f"med_{c}"]) if first[f"med_{c}"] is not None else 0.0 for c in num]
-        modes = [first[f"mode_{c}"] for c in cat]
-        imputed = [F.coalesce(present(c), F.lit(m)) for c, m in zip(num, medians)]
+        fills = medians_and_modes(df, num, cat)
+        medians = [fills[c] if fills[c] is not None else 0.0 for c in num]
+        modes = [fills[c] for c in cat]
+        imputed = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(m)) for c, m in zip(num, medians)]
         second = df.agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(imputed)],
                         *[F.stddev_pop(x).alias(f"s{i}") for i, x in enumerate(imputed)],
                         *[F.array_sort(F.collect_set(F.coalesce(F.col(c), F.lit(m)))).alias(f"l_{c}")

@@ -37,7 +37,9 @@ def clean_listings(raw: DataFrame, *, price_col: str = "price", rating_col: str
     """Typed listings: ``keep`` columns, then price_gbp, price_inr, rating, in_stock.
 
     The two medians are scalar subqueries: Spark computes them once with a
-    partial (map-side) aggregate and broadcasts the single value.
+    partial (map-side) aggregate and broadcasts the single value.  The aggregate
+    keeps one count per distinct price or rating; prices are in pence, so there are
+    few of them however many listings there are.
     """
     keep = keep if keep is not None else ["seq", "title", "category"]
     parsed = raw.select(

@@ -129,20 +129,15 @@ def apply_missing_policy(df: DataFrame, drop_below: float = 0.05, impute_upto: f
     for c in drop_rows:
         out = out.where(_present(out, c))
     if impute:
-        base = nan_to_null(out.select(*impute))
-        fills = {}
-        for c in impute:
-            if types[c] in NUMERIC_TYPES:
-                fills[c] = base.agg(F.median(c)).scalar()
-            else:
-                fills[c] = base.agg(F.mode(c, deterministic=True)).scalar()
+        fills = medians_and_modes(out, [c for c in impute if types[c] in NUMERIC_TYPES],
+                                  [c for c in impute if types[c] not in NUMERIC_TYPES])
         cols = []
         for name in out.columns:
             if name in fills:
                 v = F.col(name)
                 if types[name] in ("double", "float"):
                     v = F.when(~F.isnan(v), v)
-                cols.append(F.coalesce(v, fills[name].cast(types[name])).alias(name))
+                cols.append(F.coalesce(v, F.lit(fills[name]).cast(types[name])).alias(name))
             else:
                 cols.append(F.col(name))
         out = out.select(*cols)
@@ -163,17 +158,16 @@ def describe_summary(df: DataFrame) -> DataFrame:
         for i, c in enumerate(numeric):
             x = F.col(c).cast("double")
             aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                     F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                     F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
+                     F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
         wide = clean.agg(*aggs)
         rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
                          F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
-                         F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                         F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                         F.col(f"hi{i}").alias("max"))
+                         F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
                 for i, c in enumerate(numeric)]
-        parts.append(wide.select(F.inline(F.array(*rows))).select(
-            "column_name", F.col("count").cast("bigint"), "mean", "std", "min", "q25", "q50", "q75", "max",
+        quartiles = exact_quantiles(unpivot_values(clean, numeric), ["column_name"], [0.25, 0.5, 0.75])
+        parts.append(wide.select(F.inline(F.array(*rows))).join(quartiles, "column_name", "left").select(
+            "column_name", F.col("count").cast("bigint"), "mean", "std", "min",
+            *[F.col("_q")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))], "max",
             F.lit(None).cast("bigint").alias("unique"), F.lit(None).cast("string").alias("top"),
             F.lit(None).cast("bigint").alias("freq")))
     if other:
@@ -201,9 +195,8 @@ def distinct_levels(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def central_tendency(df: DataFrame, columns: list[str]) -> DataFrame:
     long = unpivot_values(nan_to_null(df.select(*columns)), columns).where(F.col("value").isNotNull())
-    stats = long.groupBy("column_name").agg(
-        F.avg("value").alias("mean"), F.median("value").alias("median"),
-        F.mode("value", deterministic=True).alias("mode"))
+    medians = exact_quantiles(long, ["column_name"], [0.5]).select("column_name", F.col("_q")[0].alias("median"))
+    stats = long.groupBy("column_name").agg(F.avg("value").alias("mean")).join(medians, "column_name").join(modes(long), "column_name")
     return stats.select("column_name", "mean", "median", "mode",
                         ((F.col("mean") > F.col("median")) & (F.col("median") > F.col("mode"))).alias("right_skew"))
 
@@ -233,6 +226,26 @@ def exact_quantiles(long: DataFrame, group: list[str], probs: list[float], value
     return picked.select(*group, F.array(*values).alias("_q"))
 
 
+def modes(long: DataFrame) -> DataFrame:
+    """The most frequent value per column of a long (column_name, value) table, the
+    smallest on a tie, from counts per distinct value."""
+    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("column_name").agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("mode"))
+
+
+def medians_and_modes(df: DataFrame, numeric: list[str], other: list[str] = ()) -> dict[str, float | str | None]:
+    """The exact median of each numeric column and the mode of each other one, as text.
+    NaN counts as missing; a column without values has None.  One value per column
+    reaches the driver."""
+    found = dict.fromkeys([*numeric, *other])
+    if numeric:
+        long = unpivot_values(nan_to_null(df.select(*numeric)), list(numeric))
+        found |= {r["column_name"]: r["_q"][0] for r in exact_quantiles(long, ["column_name"], [0.5]).collect()}
+    if other:
+        found |= {r["column_name"]: r["mode"] for r in modes(unpivot_values(df, list(other), as_string=True)).collect()}
+    return found
+
+
 def iqr_fences(long: DataFrame, k: float = 1.5, approx_accuracy: int | None = None,
                group: list[str] | None = None) -> DataFrame:
     """q1, q3 and fences per (group..., column_name) of a long (column_name, value) table."""

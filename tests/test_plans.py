@@ -26,6 +26,11 @@ def test_reply_filters_reach_the_scan(spark, tables_dir, capsys):
     assert "PushedFilters" in plan and "EqualTo(stage,intent)" in plan and "EqualTo(attempt,1)" in plan
 
 
-def test_medians_are_partial_aggregates(spark, tables_dir, capsys):
-    plan = _plan(profile.central_tendency(spark, tables_dir), capsys)
-    assert "partial_percentile" in plan or "partial_median" in plan
+def test_no_aggregate_gathers_the_values_of_a_column(spark, tables_dir, capsys):
+    found = profile.central_tendency(spark, tables_dir)
+    plan = _plan(found, capsys)
+    assert not any(name in plan for name in ("percentile(", "median(", "mode(", "collect_list("))
+    clean = profile.cleaned(spark, tables_dir).toPandas()
+    for row in found.collect():
+        assert row["median"] == clean[row["column_name"]].median()
+        assert row["mode"] == clean[row["column_name"]].mode()[0]

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators.pages import decode_by_rule, pagination_walk
-from quarry.operators.profiling import exact_quantiles
+from quarry.operators.profiling import exact_quantiles, medians_and_modes
 from quarry.plans import pages
 
 
@@ -49,3 +49,11 @@ def test_charset_rule(spark, tables_dir):
             expected = ("iso-8859-1", bytes(r.body).decode("latin-1"))
         assert (r.c, r.t) == expected
     assert pages.page_decode_by_rule(spark, tables_dir).exceptAll(pages.page_decode(spark, tables_dir)).isEmpty()
+
+
+def test_medians_and_modes(spark):
+    nan = float("nan")
+    rows = [(1.0, 3, "b", None), (nan, 1, "a", None), (2.0, None, "b", None), (None, 2, "a", None), (10.0, 2, None, None)]
+    df = spark.createDataFrame(rows, "x double, n int, s string, none string")
+    assert medians_and_modes(df, ["x", "n"], ["s", "none"]) == {"x": 2.0, "n": 2.0, "s": "a", "none": None}
+    assert medians_and_modes(df.limit(0), ["x"], ["s"]) == {"x": None, "s": None}
