@@ -8,10 +8,9 @@ table, has each record's file and offset, so that records can be read in any ord
 
 from __future__ import annotations
 
+import functools
 import re
 import struct
-import sys
-import types
 import zlib
 from collections.abc import Iterator
 
@@ -94,12 +93,10 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@functools.cache
 def _tokenizer(path: str, kind: str) -> WordTokenizer:
     """This worker's tokenizer, kept for the later tasks that it runs."""
-    kept = sys.modules.setdefault("_kept_tokenizers", types.ModuleType("_kept_tokenizers")).__dict__
-    if (path, kind) not in kept:
-        kept[path, kind] = WordTokenizer(path, kind)
-    return kept[path, kind]
+    return WordTokenizer(path, kind)
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int | None = 1, wide: bool = False,
