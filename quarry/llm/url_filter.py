@@ -5,25 +5,27 @@ variable-order Markov models over characters, one of allowed and one of blocked
 addresses.  An address without a rule gets the verdict of the model under which its
 characters are likelier, per character and against a calibrated threshold.
 
-The models are count tables with a fixed number of slots, so what goes to the
-executors has the same size for any corpus, while the counts cover every address.
+The models are a table with the exact counts of every run of characters, which grows
+with the addresses.  A run of ORDER + 1 characters decides what its last one adds to an
+address's score, so that is worked out once per run and joined to the addresses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from quarry.llm.shared import stored, without
 
 #: Longest context in characters; each shorter one, down to none, smooths the next.
 ORDER = 4
-#: Slots of the count tables, for all contexts and both classes.
-SLOTS = 1 << 18
+#: Runs of characters up to which their table is sent to all executors.
+MOST_BROADCAST_RUNS = 300_000
+#: Scores are added up as whole multiples of this, so that the order doesn't matter.
+STEP = 1e-9
 #: Weight of the shorter context's estimate, in characters seen.
 SMOOTHING = 2.0
 #: One in so many ruled addresses calibrates the threshold instead of teaching the models.
@@ -56,88 +58,61 @@ def ruled(urls: DataFrame, rules: list[tuple[str, str]], url_col: str = "url") -
     return found.withColumns({"rule": rule, "verdict": verdict})
 
 
-def _slots(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character of the texts: its text's number, and the slots of its
-    contexts and of contexts with the character, by order of the context."""
-    joined = ["\x02" * ORDER + t + "\x03" for t in texts]
-    codes = np.frombuffer("".join(joined).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    of = np.repeat(np.arange(len(joined)), [len(t) for t in joined])
-    at = np.flatnonzero(np.concatenate([np.arange(len(t)) >= ORDER for t in joined])) if joined else np.zeros(0, int)
-    contexts, grams, h = [], [], np.full(len(at), 0x9E3779B97F4A7C15, np.uint64)
-    for k in range(ORDER + 1):
-        if k:
-            h = (h ^ (codes[at - k] + np.uint64(k))) * np.uint64(0xBF58476D1CE4E5B9)
-            h ^= h >> np.uint64(29)
-        with_next = (h ^ (codes[at] + np.uint64(77))) * np.uint64(0x94D049BB133111EB)
-        contexts.append((h >> np.uint64(20)) % np.uint64(SLOTS))
-        grams.append((with_next >> np.uint64(31)) % np.uint64(SLOTS))
-    return of[at], np.array(contexts, np.int64), np.array(grams, np.int64)
-
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of context slots (table 0) and gram slots (table 1) for each class."""
-    for batch in batches:
-        for kind, part in batch.groupby("blocked"):
-            _, contexts, grams = _slots(part["address"])
-            for table, slots in enumerate((contexts, grams)):
-                found, n = np.unique(slots, return_counts=True)
-                yield pd.DataFrame({"blocked": bool(kind), "which": table, "slot": found, "n": n})
-
-
-class AddressModels:
-    """Count tables of both classes and the threshold between them."""
-
-    def __init__(self, counts: np.ndarray, threshold: float = 0.0):
-        self.counts, self.threshold = counts, threshold
+@F.pandas_udf(ArrayType(StringType()))
+def _runs(addresses: pd.Series) -> pd.Series:
+    """Every character of an address and its end, each after the ORDER characters before it."""
+    padded = ("\x02" * ORDER + a + "\x03" for a in addresses)
+    return pd.Series([[p[i:i + ORDER + 1] for i in range(len(p) - ORDER)] for p in padded], dtype=object)
 
-    def scores(self, addresses: pd.Series) -> np.ndarray:
-        """Mean log-likelihood per character when allowed minus when blocked."""
-        of, contexts, grams = _slots(addresses)
-        total = np.zeros(len(of))
-        for blocked, sign in ((0, 1.0), (1, -1.0)):
-            p = np.full(len(of), 1 / 128)
-            for k in range(ORDER + 1):
-                seen, both = self.counts[blocked, 0, contexts[k]], self.counts[blocked, 1, grams[k]]
-                p = (np.minimum(both, seen) + SMOOTHING * p) / (seen + SMOOTHING)
-            total += sign * np.log(p)
-        n = np.bincount(of, minlength=len(addresses))
-        return np.bincount(of, total, len(addresses)) / np.maximum(n, 1)
 
+def run_scores(counts: DataFrame) -> DataFrame:
+    """For each run of ORDER + 1 characters in ``counts`` (run, allowed, blocked) the
+    log-likelihood of its last character when allowed minus when blocked, in STEPs.
 
-def _score_udf(models: AddressModels):
-    shared = models
-
-    @F.pandas_udf("double")
-    def score(address: pd.Series) -> pd.Series:
-        return pd.Series(shared.scores(address))
-
-    return score
-
-
-def fit_models(labelled: DataFrame) -> AddressModels:
-    """Fit both models on rows (address, blocked) and calibrate the threshold.
-
-    The threshold is the score at which the held-out addresses of both classes are
-    told apart best (mean of both recalls); 0 if a class has none.
+    Each context's estimate is smoothed by that of the next shorter one.
     """
-    held = F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0
-    counts = np.zeros((2, 2, SLOTS), np.float32)
-    rows = (labelled.where(~held).mapInPandas(_count, "blocked boolean, which int, slot long, n long")
-            .groupBy("blocked", "which", "slot").agg(F.sum("n").alias("n")).toPandas())  # at most 4 * SLOTS rows
-    counts[rows["blocked"].astype(int), rows["which"], rows["slot"]] = rows["n"]
-    models = AddressModels(counts)
-    bins = (labelled.where(held).select("blocked", F.round(_score_udf(models)("address"), 2).alias("score"))
+    shorter = None
+    for k in range(ORDER + 1):
+        context = Window.partitionBy(F.substring("run", 1, k))  # a row for each character that follows
+        level = (counts.groupBy(F.substring("run", ORDER + 1 - k, k + 1).alias("run"))
+                 .agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+                 .withColumns({f"{c}_seen": F.sum(c).over(context) for c in ("allowed", "blocked")}))
+        if shorter is None:
+            level = level.withColumns({"p_allowed": F.lit(1 / 128), "p_blocked": F.lit(1 / 128)})
+        else:
+            level = level.withColumn("end", F.substring("run", 2, k)).join(shorter.withColumnRenamed("run", "end"), "end")
+        shorter = level.select("run", *[((F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"{c}_seen") + SMOOTHING)).alias(f"p_{c}")
+                                        for c in ("allowed", "blocked")])
+    return shorter.select("run", F.round((F.log("p_allowed") - F.log("p_blocked")) / STEP).cast("long").alias("steps"))
+
+
+def score_addresses(addresses: DataFrame) -> DataFrame:
+    """Add ``score``, the mean over an address's characters, to rows (key, address, n,
+    verdict, held); those with a verdict that aren't held out teach the models."""
+    runs = addresses.select("key", "n", "verdict", "held", F.explode(_runs("address")).alias("run"))
+    taught = lambda kind: F.sum(F.when((F.col("verdict") == kind) & ~F.col("held"), F.col("n")).otherwise(0))
+    counts = stored(runs.groupBy("run").agg(taught("allow").alias("allowed"), taught("block").alias("blocked")), "address-runs")
+    scores = stored(run_scores(counts), "run-scores")
+    scores = F.broadcast(scores) if scores.count() <= MOST_BROADCAST_RUNS else scores
+    means = runs.select("key", "run").join(scores, "run").groupBy("key").agg((F.sum("steps") * STEP / F.count(F.lit(1))).alias("score"))
+    return addresses.join(means, "key")
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The score at which the held-out addresses of both kinds are told apart best (mean
+    of both recalls); 0 if a kind has none."""
+    share = lambda kind: F.sum(F.when(F.col("verdict") == kind, F.col("n")).otherwise(0))
+    bins = (scored.where("held and verdict is not null").select("verdict", "n", F.round("score", 2).alias("score"))
             .where(F.abs("score") < 50)
-            .groupBy("score").agg(F.sum((~F.col("blocked")).cast("long")).alias("allowed"),
-                                  F.sum(F.col("blocked").cast("long")).alias("blocked"))
+            .groupBy("score").agg(share("allow").alias("allowed"), share("block").alias("blocked"))
             .toPandas().sort_values("score"))  # at most 10,000 bins
     allowed, blocked = bins["allowed"].to_numpy(float), bins["blocked"].to_numpy(float)
-    if allowed.sum() and blocked.sum():
-        below = np.cumsum(blocked) / blocked.sum() - np.cumsum(allowed) / allowed.sum()
-        best = np.flatnonzero(below >= below.max() - 1e-12)
-        edges = np.append(bins["score"].to_numpy(float), bins["score"].max() + 0.01)
-        models.threshold = float((edges[best[0]] + edges[best[-1] + 1]) / 2)
-    return models
+    if not (allowed.sum() and blocked.sum()):
+        return 0.0
+    below = np.cumsum(blocked) / blocked.sum() - np.cumsum(allowed) / allowed.sum()
+    best = np.flatnonzero(below >= below.max() - 1e-12)
+    edges = np.append(bins["score"].to_numpy(float), bins["score"].max() + 0.01)
+    return float((edges[best[0]] + edges[best[-1] + 1]) / 2)
 
 
 def filter_urls(urls: DataFrame, rules: list[tuple[str, str]], url_col: str = "url") -> DataFrame:
@@ -147,12 +122,13 @@ def filter_urls(urls: DataFrame, rules: list[tuple[str, str]], url_col: str = "u
     reaches the threshold.  Without ruled addresses of both kinds the models can't
     tell, and such rows are allowed, as are addresses with neither host nor path.
     """
-    found = without(ruled(urls, rules, url_col), "address", "score").withColumn("address", F.concat("host", "path"))
-    labelled = stored(found.where("verdict is not null").select("address", (F.col("verdict") == "block").alias("blocked")),
-                      "ruled-addresses")
-    models = fit_models(labelled)
-    score = _score_udf(models)(F.col("address"))
-    known = bool(models.counts[0].any() and models.counts[1].any())
-    by_models = F.when((F.col("address") == "") | (F.lit(not known)) | (F.col("score") >= models.threshold), "allow").otherwise("block")
-    return (found.withColumn("score", score)
-            .withColumn("verdict", F.coalesce("verdict", by_models)).drop("address"))
+    found = without(ruled(urls, rules, url_col), "_key", "score").withColumn("_key", F.xxhash64(F.concat("host", "path")))
+    addresses = stored(
+        found.groupBy(F.col("_key").alias("key"), F.concat("host", "path").alias("address"), "verdict").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("held", F.pmod("key", F.lit(HELD_OUT)) == 0), "addresses")
+    scored = stored(score_addresses(addresses), "scored-addresses")
+    threshold = best_threshold(scored)
+    known = addresses.where("not held and verdict is not null").select("verdict").distinct().count() == 2
+    by_models = F.when((F.concat("host", "path") == "") | F.lit(not known) | (F.col("score") >= threshold), "allow").otherwise("block")
+    return (found.join(scored.select(F.col("key").alias("_key"), "score"), "_key")
+            .withColumn("verdict", F.coalesce("verdict", by_models)).drop("_key"))

@@ -402,6 +402,36 @@ def test_url_models_on_held_out_addresses(spark):
     assert len(unruled) == 100 and right >= 95
 
 
+@pytest.mark.parametrize("most", [0, 300_000])
+def test_url_scores_from_exact_counts(spark, monkeypatch, most):
+    """Many distinct made-up addresses, scored by plain counting of every run of characters."""
+    import math
+
+    monkeypatch.setattr(url_filter, "MOST_BROADCAST_RUNS", most)
+    code = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:40].translate(str.maketrans("0123456789", "ghijklmnop"))
+    urls = [f"http://{('good', 'bad', 'other')[i % 3]}.example/{code(i)}é" for i in range(3000)] + ["http://good.example/again"] * 3
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = url_filter.filter_urls(frame, [("allow", "good.example/"), ("block", "bad.example/")]).collect()
+    held = {r.address for r in frame.select(F.substring("url", 8, 100).alias("address")).where("pmod(xxhash64(address), 5) = 0").collect()}
+    padded = lambda a: "\x02" * 4 + a + "\x03"
+    seen = {"allow": collections.Counter(), "block": collections.Counter()}
+    for r in found:
+        if r.rule and r.host + r.path not in held:
+            p = padded(r.host + r.path)
+            seen[r.verdict].update((p[i - k:i], c) for i in range(4, len(p)) for k in range(5) for c in (p[i], None))
+
+    def likelihood(kind, p, i):
+        out = 1 / 128
+        for k in range(5):
+            out = (seen[kind][p[i - k:i], p[i]] + 2 * out) / (seen[kind][p[i - k:i], None] + 2)
+        return math.log(out)
+
+    assert len(found) == len(urls)
+    for r in found[::50]:
+        p = padded(r.host + r.path)
+        assert r.score == pytest.approx(sum(likelihood("allow", p, i) - likelihood("block", p, i) for i in range(4, len(p))) / (len(p) - 4), abs=1e-6)
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
