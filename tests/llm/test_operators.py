@@ -366,6 +366,20 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in found.collect())
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content-sidebar-wrap"><main><p>{0}</p></main><div class="sidebar">Latest</div></div>', "{0}"),
+    ('<nav>Home</nav><div class="has-sidebar"><article><header><h1>A</h1></header><p>{0}</p><div class="share">Share</div></article></div>', "A\n{0}"),
+    ('<div id="content">Home<div class="no-search"><section class="wide"><main><article>{0}</article>Next</main></section></div></div>', "{0}"),
+    ('<article>{0}<div class="related"><article>Other</article></div></article><div class="comments"><article>{0} {0}</article></div>', "{0}"),
+    ('<main>{0}<div class="related"><article>Other</article></div></main>', "{0}"),
+    ('<div class="has-sidebar"><article>{0}</article><div class="comments"><article>{0} {0}</article></div></div>', "{0}"),
+    ('<p>{0}</p><div role="search"><article>{0} {0}</article></div><aside><article>{0} {0}</article></aside>', "{0}"),
+])
+def test_articles_in_wrappers_named_after_what_is_beside_them(page, text):
+    """Made-up pages."""
+    assert "\n".join(html_extraction._split(page.format(prose(30)))[0]) == text.format(prose(30))
+
+
 def test_main_text_of_a_table(spark, tables_dir):
     """Pages whose article element is well marked, read by regular expressions."""
     import html
