@@ -380,6 +380,17 @@ def test_articles_in_wrappers_named_after_what_is_beside_them(page, text):
     assert "\n".join(html_extraction._split(page.format(prose(30)))[0]) == text.format(prose(30))
 
 
+def test_short_blocks_of_menus_and_footers_go(spark):
+    """Made-up pages that name no article: a menu, text that shares its first words with the other pages', and a footer."""
+    menu, footer = ["Home", "About us", "Contact", "Log in", "Basket", "Help"], ["Terms of use", "Privacy", "Contact us", "All prices include tax"]
+    own = lambda i: [f"Today {' '.join(footer)} {prose(5, i)}", prose(3, i + 9)]
+    page = lambda i: "".join(f"<div>{b}</div>" for b in [*menu, *own(i), *footer])
+    found = html_extraction.extract_main_text(spark.createDataFrame(
+        [(i, f"http://plain.example/{i}", page(i)) for i in range(3)] + [(3, "http://else.example/", page(3))], "page_id long, url string, html string"))
+    assert collected(found, "page_id", "text", "n_repeated") == [
+        *((i, "\n".join(own(i)), 10) for i in range(3)), (3, "\n".join([*menu, *own(3), *footer]), 0)]
+
+
 def test_main_text_of_a_table(spark, tables_dir):
     """Pages whose article element is well marked, read by regular expressions."""
     import html
