@@ -25,8 +25,12 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 4.0),
 }
 SPREADS = 3.0
-#: Groups with fewer documents use their language's thresholds, then those of all documents.
+#: Documents from which a group's thresholds are all its own.  With fewer, its language's
+#: thresholds, or those of all documents, make up for the share that is missing.
 LEAST_DOCUMENTS = 50
+#: Measures that can't be compared between languages.  Instead of other languages'
+#: thresholds, more slack makes up for few documents.
+OF_LANGUAGE = {"word_length"}
 #: Groups up to which the table of thresholds is sent to all executors.
 MOST_BROADCAST_GROUPS = 100_000
 
@@ -98,25 +102,35 @@ def thresholds(measured: DataFrame) -> DataFrame:
     """Per language and source the highest usual value of each measure.
 
     One sketch per group and measure; a language's sketch is the merger of those of
-    its sources, and the overall sketch that of all languages.
+    its sources, and the overall sketch that of all languages.  The fewer documents a
+    group has, the more its thresholds lean on those of the wider group.
     """
     passed = measured.where(~F.col("base_failed"))
     groups = stored(passed.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _) in MEASURES.items()]), "quality-sketches")
 
-    def limits(sketches: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-        merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES])
+    def limits(keys: list[str], suffix: str) -> DataFrame:
+        merged = groups.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES])
         at = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
-        return merged.where(F.col("n") >= (LEAST_DOCUMENTS if keys else 1)).select(*[F.col(k).alias(f"{k}{suffix}") for k in keys], *[
+        return merged.where("n > 0").select(*[F.col(k).alias(f"{k}{suffix}") for k in keys], F.col("n").alias(f"n{suffix}"), *[
             (at(name, 0.5) + SPREADS * (at(name, 0.5) - at(name, 0.05)) + slack).alias(f"{name}{suffix}")
             for name, (_, slack) in MEASURES.items()])
 
-    own, language, overall = limits(groups, ["lang", "source"], "_own"), limits(groups, ["lang"], "_lang"), limits(groups, [], "_all")
-    joined = (groups.select("lang", "source")
-              .join(own, F.col("lang").eqNullSafe(F.col("lang_own")) & F.col("source").eqNullSafe(F.col("source_own")), "left")
-              .join(language, F.col("lang").eqNullSafe(F.col("lang_lang")), "left").join(F.broadcast(overall), how="left"))  # one row
-    return joined.select("lang", "source", *[F.coalesce(f"{name}_own", f"{name}_lang", f"{name}_all").alias(f"most_{name}") for name in MEASURES])
+    def leaning(name: str, suffix: str, parent: Column) -> Column:
+        share = F.least(F.col(f"n{suffix}") / LEAST_DOCUMENTS, F.lit(1.0))
+        return F.when(share < 1, share * F.col(f"{name}{suffix}") + (1 - share) * parent).otherwise(F.col(f"{name}{suffix}"))
+
+    def most(name: str) -> Column:
+        if name in OF_LANGUAGE:
+            language = F.col(f"{name}_lang") + MEASURES[name][1] * (F.greatest(LEAST_DOCUMENTS / F.col("n_lang"), F.lit(1.0)) - 1)
+        else:
+            language = leaning(name, "_lang", F.col(f"{name}_all"))
+        return leaning(name, "_own", language).alias(f"most_{name}")
+
+    own, language, overall = limits(["lang", "source"], "_own"), limits(["lang"], "_lang"), limits([], "_all")
+    return (own.join(language, F.col("lang_own").eqNullSafe(F.col("lang_lang"))).join(F.broadcast(overall))  # one row
+            .select(F.col("lang_own").alias("lang"), F.col("source_own").alias("source"), *[most(name) for name in MEASURES]))
 
 
 def apply_quality_rules(measured: DataFrame) -> DataFrame:

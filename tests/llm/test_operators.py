@@ -258,6 +258,26 @@ def test_quality_thresholds_follow_the_source(spark):
     assert [r.doc_id for r in judged.where("not kept").collect()] == [1000], line
 
 
+@pytest.mark.parametrize("n", [1, 5, 49, 50, 51])
+def test_rare_languages_keep_their_long_words(spark, n):
+    """Made-up texts with few spaces, among many with short words."""
+    few_spaces = lambda i: " ".join(w * (3 + i % 3) for w in prose(60, i).split())
+    rows = [(i, prose(80, i), "en", "web", "") for i in range(200)] + [(1000 + i, few_spaces(i), "th", f"s{i % 2}", "") for i in range(n)]
+    judged = quality_rules.apply_quality_rules(quality_rules.with_base_measures(spark.createDataFrame(rows, SCHEMA)))
+    assert judged.where("not kept").count() == 0
+
+
+def test_quality_thresholds_have_no_step(spark):
+    """One more document hardly moves a source's limit, also from 49 to 50."""
+    def limit(n):
+        rows = [(i, prose(80, i), "en", "prose", "") for i in range(200)] + [(1000 + i, prose(80, i) + " |" * 40, "en", "tables", "") for i in range(n)]
+        measured = quality_rules.with_base_measures(spark.createDataFrame(rows, SCHEMA))
+        return quality_rules.thresholds(measured).where("source = 'tables'").first().most_symbol_share
+
+    few, more, many = limit(5), limit(49), limit(50)
+    assert few != more and abs(many - more) < 0.05
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     tables = f"{data_root}/sf0.1"
     judged = queries.quality_verdicts(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("n_words >= 50")
