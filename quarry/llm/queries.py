@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (decontamination, html_extraction, licence_scan, line_dedup, quality_rules, simhash, source_mixing,
-                        substring_dedup, token_records, url_filter)
+from quarry.llm import (decontamination, html_extraction, licence_scan, line_dedup, quality_rules, ranked_search, sequence_packing,
+                        simhash, source_mixing, substring_dedup, token_records, url_filter)
 from quarry.llm.shared import new_folder, stored
 from quarry.sources.tables import table_path
 
@@ -89,3 +89,16 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_filter.filter_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "score")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 2,048 tokens."""
+    pieces = sequence_packing.token_pieces(
+        _table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), capacity=2048, end_id=0)
+    checked = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
+    return sequence_packing.pack(checked, capacity=2048)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents most like each benchmark item in their words."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=20)

@@ -64,6 +64,16 @@ def slices(batch: pa.RecordBatch, text_col: str) -> Iterator[pa.RecordBatch]:
         at = to
 
 
+def text_pieces(text: bytes, size: int = 4 * SLICE_BYTES) -> Iterator[bytes]:
+    """A text cut before spaces or newlines into pieces of about ``size`` bytes."""
+    at = 0
+    while at < len(text):
+        cuts = [c for c in (text.find(mark, at + size) for mark in (b" ", b"\n")) if c >= 0]
+        to = min(cuts, default=len(text))
+        yield text[at:to]
+        at = to
+
+
 def find_words(texts: pa.Array, separators: np.ndarray = _IS_SPACE) -> Words:
     """Locate the words of every text; null counts as empty.  ``separators`` has True
     for each byte that isn't part of a word."""
