@@ -7,19 +7,18 @@ document block) pair meets in one co-grouped task, NumPy scores the block,
 and only the k best documents per question leave the task.  A final
 per-question ranking merges the blocks.  Block sizes bound the memory of a
 task however large either side grows.
-
-The approximate search first clusters the documents (k-means on unit
-vectors) and sends each question only to the blocks of its nearest clusters;
-the same block scorer then ranks the candidates by their true cosine.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.word_search import WordLists
+
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
@@ -67,34 +66,15 @@ def _rounded_cosine_scores(qdf, ddf):
     return np.round(np.nan_to_num(_cosine_scores(qdf, ddf), nan=0.0), 9)
 
 
-def _count_scores(qdf, ddf):
-    """Cosine of term-count vectors via a per-block inverted index."""
-    import collections
-
+def _count_scores(qdf, ddf, k):
+    """Cosine of term-count vectors, exact for each question's k best.  Equal questions are scored once."""
     import numpy as np
-    postings = collections.defaultdict(lambda: ([], []))
-    dnorm = np.zeros(len(ddf))
-    for j, ts in enumerate(ddf["vec"]):
-        counts = collections.Counter(ts if ts is not None else [])
-        dnorm[j] = math.sqrt(sum(c * c for c in counts.values()))
-        for t, c in counts.items():
-            postings[t][0].append(j)
-            postings[t][1].append(c)
-    index = {t: (np.array(js), np.array(cs, dtype=np.float64)) for t, (js, cs) in postings.items()}
-    sims = np.zeros((len(qdf), len(ddf)))
-    for i, ts in enumerate(qdf["vec"]):
-        counts = collections.Counter(ts if ts is not None else [])
-        qn = math.sqrt(sum(c * c for c in counts.values()))
-        if qn == 0:
-            continue
-        row = sims[i]
-        for t, c in counts.items():
-            hit = index.get(t)
-            if hit is not None:
-                np.add.at(row, hit[0], c * hit[1])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sims[i] = np.where(dnorm > 0, row / (qn * dnorm), 0.0)
-    return sims
+    lists, rows = WordLists(ddf["vec"]), {}
+    keys = [tuple(ts) if ts is not None else () for ts in qdf["vec"]]
+    for ts in keys:
+        if ts not in rows:
+            rows[ts] = lists.similarities(ts, k)
+    return np.stack([rows[ts] for ts in keys])
 
 
 def _neg_euclidean_scores(qdf, ddf):
@@ -112,11 +92,11 @@ def _neg_euclidean_scores(qdf, ddf):
 # Questions scored at once against a block of documents.
 SCORED_ROWS = 2048
 
-SCORERS = {"cosine": _cosine_scores, "rounded_cosine": _rounded_cosine_scores, "counts": _count_scores, "euclidean": _neg_euclidean_scores}
+SCORERS = {"cosine": _cosine_scores, "rounded_cosine": _rounded_cosine_scores, "euclidean": _neg_euclidean_scores}
 
 
 def _block_scorer(kind, k):
-    score = SCORERS[kind]
+    score = functools.partial(_count_scores, k=k) if kind == "counts" else SCORERS[kind]
 
     def run(block):
         import pandas as pd
@@ -172,52 +152,3 @@ def blocked_top_k(queries: DataFrame, docs: DataFrame, *, k: int = 3, kind: str
     partial = partial.dropDuplicates(["qid", "did"])
     return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "qid", F.col("rank").cast("int"), "did", "similarity")
-
-
-def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, *, k: int = 3, clusters: int | None = None,
-                        probes: int | None = None, spill: int = 2, seed: int = 42, q_block_rows: int = 16384,
-                        d_block_rows: int = 8192) -> DataFrame:
-    """Approximate top-k cosine: cluster the documents, probe the nearest
-    clusters of each question, rank the candidates exactly."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    n_docs = docs.count()
-    if n_docs == 0:
-        return blocked_top_k(queries, docs, k=k, kind="cosine")
-    if clusters is None:
-        clusters = min(n_docs, int(math.ceil(2 * math.sqrt(n_docs))))
-    if probes is None:
-        # Grows slower than the clusters, so the share of documents scored falls as they grow.
-        probes = min(clusters, math.ceil(1.6 * math.sqrt(clusters)))
-    unit_docs = docs.select("did", "vec", array_to_vector(
-        F.transform("vec", lambda x: x.cast("double"))).alias("features"))
-    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", featuresCol="features",
-                   predictionCol="part", maxIter=10, initSteps=2).fit(unit_docs)
-    centers = [c.tolist() for c in model.clusterCenters()]
-
-    def nearest(count):
-        def run(batches):
-            import numpy as np
-            c = np.array(centers, dtype=np.float64)
-            c = c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300)
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                v = np.array(pdf["vec"].tolist(), dtype=np.float64)
-                top = np.argsort(-(v @ c.T), axis=1, kind="stable")[:, :count]
-                pdf = pdf.assign(parts=[row.tolist() for row in top])
-                yield pdf[["id", "vec", "parts"]]
-        return run
-
-    def assign(df, id_col, count):
-        schema = f"id {dict(df.dtypes)[id_col]}, vec {dict(df.dtypes)['vec']}, parts array<int>"
-        out = df.select(F.col(id_col).alias("id"), "vec").mapInPandas(nearest(count), schema)
-        return out.select(F.col("id").alias(id_col), "vec", F.explode("parts").alias("part"))
-
-    # Each document is also placed in its second-nearest cluster, so a question
-    # near a cluster border still meets it; duplicates are merged before ranking.
-    placed = assign(docs.select("did", "vec"), "did", min(spill, clusters))
-    probed = assign(queries.select("qid", "vec"), "qid", probes)
-    return blocked_top_k(probed, placed, k=k, kind="cosine", q_block_rows=q_block_rows,
-                         d_block_rows=d_block_rows)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quarry.operators import answering as ans
 from quarry.operators import corpus
 from quarry.operators import generation as gen
-from quarry.operators.retrieval import approx_top_k_cosine, blocked_top_k, terms
+from quarry.operators.centre_tree import approx_top_k_cosine
+from quarry.operators.retrieval import blocked_top_k, terms
 from quarry.session import output_path
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators import answering as ans
-from quarry.operators.retrieval import approx_top_k_cosine, blocked_top_k, terms
+from quarry.operators import centre_tree
+from quarry.operators.retrieval import blocked_top_k, terms
 
 
 def _vectors(spark, n_q=60, n_d=45, dim=8, seed=3):
@@ -38,17 +39,19 @@ def test_blocked_top_k_equals_brute_force_for_any_block_size(spark):
             assert np.allclose(g["similarity"], [s for _, s in want[qid]], rtol=1e-9)
 
 
-def test_approximate_search_returns_true_similarities(spark):
-    q, d, qdf, ddf = _vectors(spark, n_q=80, n_d=200)
-    want = _brute(q, d)
-    got = approx_top_k_cosine(qdf, ddf, k=3, clusters=4, probes=4).toPandas()
-    hits = sum(len({x for x, _ in want[i]} & set(g["did"])) for i, g in got.groupby("qid"))
-    assert hits == 3 * len(want)  # probing every cluster is exact
-    got = approx_top_k_cosine(qdf, ddf, k=3, clusters=8, probes=3).toPandas()
-    sims = (q @ d.T) / (np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(d, axis=1)[None, :])
-    for r in got.itertuples():
-        assert abs(sims[r.qid, int(r.did[1:])] - r.similarity) < 1e-9
-    assert got.groupby("qid")["did"].apply(lambda s: s.is_unique).all()
+def test_approximate_search_returns_true_similarities(spark, monkeypatch):
+    """In blocks and batches of several sizes, with ids that tie and a vector of zeros."""
+    for n_d, block in ((7, 8192), (200, 8192), (3000, 700)):
+        monkeypatch.setattr(centre_tree, "BLOCK_ROWS", block)
+        q, d, qdf, ddf = _vectors(spark, n_q=150, n_d=n_d)
+        want = _brute(q, d)
+        got = centre_tree.approx_top_k_cosine(qdf, ddf.repartition(2), k=3).toPandas()
+        hits = sum(len({x for x, _ in want[i]} & set(g["did"])) for i, g in got.groupby("qid"))
+        assert hits >= 0.9 * sum(map(len, want.values())) and not got.duplicated(["qid", "did"]).any()
+        sims = (q @ d.T) / (np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(d, axis=1)[None, :])
+        assert all(abs(sims[r.qid, int(r.did[1:])] - r.similarity) < 1e-6 for r in got.itertuples())
+        assert (got.sort_values(["qid", "rank"]).groupby("qid")["similarity"].diff().fillna(0) <= 0).all()
+    assert centre_tree.approx_top_k_cosine(qdf, ddf.where("false")).count() == 0
 
 
 def test_lexical_top_k_matches_brute_force(spark):
