@@ -400,6 +400,20 @@ def test_articles_in_wrappers_named_after_what_is_beside_them(page, text):
     assert "\n".join(html_extraction._split(page.format(prose(30)))[0]) == text.format(prose(30))
 
 
+@pytest.mark.parametrize("inside, text", [
+    ('<section id="related-work"><h2>Related work</h2><p>{0}</p></section>', "Related work\n{0}"),
+    ('<h2 id="search-algorithms">Search algorithms</h2><p class="search-engine">{0}</p>', "Search algorithms\n{0}"),
+    ('<p>See <a class="social-link" href="x">our paper</a>. {0}</p>', "See our paper. {0}"),
+    ('<section id="notice"><p>{0}</p></section><div class="has-sidebar">More</div>', "{0}\nMore"),
+    ('<p>{0}</p><div class="related-posts"><p>Other</p></div><ul class="share-buttons"><li>Share</li></ul><div id="comments">First!</div>', "{0}"),
+    ('<p>{0}</p><article class="comment"><p>First!</p></article><article class="related">Other</article>', "{0}"),
+])
+def test_names_inside_articles(inside, text):
+    """Made-up pages: only elements whose whole name says so are left out."""
+    for page in ("<article>{}</article>", "<main>{}</main>", '<article class="post comments-open">{}</article><article class="comment">No</article>'):
+        assert "\n".join(html_extraction._split(page.format(inside.format(prose(30))))[0]) == text.format(prose(30))
+
+
 def test_short_blocks_of_menus_and_footers_go(spark):
     """Made-up pages that name no article: a menu, text that shares its first words with the other pages', and a footer."""
     menu, footer = ["Home", "About us", "Contact", "Log in", "Basket", "Help"], ["Terms of use", "Privacy", "Contact us", "All prices include tax"]
