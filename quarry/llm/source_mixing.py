@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.shared import stored, without
 from quarry.llm.words import row_key, word_count
-from quarry.operators.sequence import running_totals
+from quarry.operators.sequence import running_totals, with_consecutive_ids
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, max_epochs: int) -> DataFrame:
@@ -48,7 +48,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float
                 seed: int = 17) -> DataFrame:
     """What the mix takes of each document of ``docs`` (doc_id, text, source).
 
-    Returns doc_id, row_key, size (words), source_size, target, copies (how often
+    Returns doc_id, row_key, source, size (words), source_size, target, copies (how often
     the document enters the mix, 0 to ``max_epochs``) and taken (size times
     copies), one row per input row.  Null texts have size 0; null is a source of
     its own.  Equal rows are told apart only by their place in the shuffled order,
@@ -59,19 +59,19 @@ def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float
     targets = source_targets(sizes, list(weights), share, max_epochs)
     before = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     starts = targets.withColumn("start", F.coalesce(F.sum("source_size").over(before), F.lit(0)))
-    shuffled = sizes.join(starts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
+    shuffled = sizes.join(starts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     shuffled = shuffled.withColumn("turn", F.xxhash64(F.lit(seed), "row_key"))
     queued = running_totals(shuffled, ["rank", "turn", "doc_id"], ["size"])
     finish = (F.col("size_cum") - F.col("start") + F.col("epoch") * F.col("source_size")) / F.col("weight")
     copies = (
         queued.withColumn("place", F.col("_pos"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .select("doc_id", "row_key", "rank", "size", "source_size", "target", "place", "epoch", finish.alias("finish")))
+        .select("doc_id", "row_key", "source", "rank", "size", "source_size", "target", "place", "epoch", finish.alias("finish")))
     budget = sizes.agg((F.coalesce(F.sum("size"), F.lit(0)) * share).alias("budget"))  # one row
     served = running_totals(copies, ["finish", "rank", "place", "epoch"], ["size"]).join(F.broadcast(budget))
     return (
         served.groupBy("place").agg(
-            *[F.first(c).alias(c) for c in ("doc_id", "row_key", "size", "source_size", "target")],
+            *[F.first(c).alias(c) for c in ("doc_id", "row_key", "source", "size", "source_size", "target")],
             F.sum((F.col("size_cum") <= F.col("budget")).cast("int")).cast("int").alias("copies"))
         .withColumn("taken", F.col("size") * F.col("copies")).drop("place"))
 
@@ -79,10 +79,22 @@ def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with the same columns.
 
-    Equal rows enter equally often: as often as the one taken least.
+    Rows that agree in id, text and source share what the mix takes of them: their
+    copies differ by one at most.  Null texts and ids are values like others.
     """
-    copies = (mix_sources(docs, **options).groupBy("row_key").agg(F.min("copies").alias("_copies"))
-              .where("_copies > 0").withColumnRenamed("row_key", "_row_key"))
-    keyed = without(docs, "_row_key", "_copies").withColumn("_row_key", row_key(docs, "doc_id", "text"))
-    return (keyed.join(copies, "_row_key")
-            .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_row_key", "_copies"))
+    one_source = ["_row_key", "_source"]
+    taken = stored(mix_sources(docs, **options).groupBy(F.col("row_key").alias("_row_key"), F.col("source").alias("_source"))
+                   .agg(F.sum("copies").alias("_taken"), F.count(F.lit(1)).alias("_rows")).where("_taken > 0"), "copies-taken")
+    plain = without(docs, "_key", "_n", "_place", "_copies", "_taken", "_rows", *one_source)
+    keyed = plain.withColumn("_key", row_key(plain, "doc_id", "text"))
+    found = keyed.join(taken, (F.col("_key") == F.col("_row_key")) & F.col("source").eqNullSafe(F.col("_source")))
+    each = F.expr("_taken div _rows")
+    mixed = found.where("_taken % _rows = 0").withColumn("_copies", each)
+    if not taken.where("_taken % _rows > 0").isEmpty():
+        # Equal rows get consecutive numbers, so each remainder by their count comes once.
+        uneven = found.where("_taken % _rows > 0").withColumn("_place", F.monotonically_increasing_id())
+        numbered = with_consecutive_ids(uneven, [*one_source, "_place"], "_n").drop("_place")
+        more = (F.col("_n") % F.col("_rows") < F.col("_taken") % F.col("_rows")).cast("int")
+        mixed = mixed.unionByName(numbered.withColumn("_copies", each + more).where("_copies > 0").drop("_n"))
+    return (mixed.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+            .select(*[f"`{c}`" for c in plain.columns]))

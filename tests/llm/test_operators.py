@@ -313,7 +313,18 @@ def test_source_mix(docs, rows, table):
         again = source_mixing.mix_sources(df.repartition(5))
         assert collected(again, "doc_id", "row_key", "taken") == collected(found, "doc_id", "row_key", "taken")
         mixed = source_mixing.mixed_documents(df)
-        assert mixed.columns == df.columns and mixed.count() > 0
+        assert mixed.columns == df.columns and mixed.count() == sum(r.copies for r in joined)
+
+
+def test_every_copy_of_equal_rows_is_delivered(spark):
+    """Large groups of equal made-up rows, also in two sources, where the budget ends inside a group."""
+    rows = [(1, prose(10), "en", s, "x") for s in ("a", "b", None) for _ in range(60)] + [(i, prose(7, i), "en", "a", "x") for i in range(2, 20)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    for share in (0.3, 1.2, 1.5):
+        plan, mixed = source_mixing.mix_sources(docs, share=share), source_mixing.mixed_documents(docs, share=share)
+        expected = {(r.doc_id, r.source): r.n for r in plan.groupBy("doc_id", "source").agg(F.sum("copies").alias("n")).collect() if r.n}
+        found = {(r.doc_id, r.source): r["count"] for r in mixed.groupBy("doc_id", "source").count().collect()}
+        assert found == expected and any(n % 60 for (i, _), n in found.items() if i == 1)
 
 
 def test_benchmark_passages(spark, docs):
