@@ -146,18 +146,10 @@ def top_rated_per_category_sql(books: DataFrame, categories: DataFrame, n: int =
 def frames_equal(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: the row counts of ``a`` and ``b`` and whether both have the same
     columns, types and rows (as multisets; rank columns make order part of the
-    rows).  Row comparison is a distributed ``exceptAll`` both ways."""
+    rows).  Each side is computed once: every distinct row is counted on both."""
     same_schema = [(f.name, f.dataType) for f in a.schema.fields] == \
                   [(f.name, f.dataType) for f in b.schema.fields]
-    na = a.agg(F.count(F.lit(1)).alias("rows_sql"))
-    nb = b.agg(F.count(F.lit(1)).alias("rows_frame"))
-    if same_schema:
-        diff = a.exceptAll(b).unionAll(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("d"))
-        eq = F.col("d") == 0
-    else:
-        diff = a.sparkSession.range(1).select(F.lit(1).alias("d"))
-        eq = F.lit(False)
-    return na.select(
-        F.col("rows_sql"),
-        nb.scalar().alias("rows_frame"),
-        diff.select(eq.alias("e")).scalar().alias("equal"))
+    sides = [df.select(*(df.columns if same_schema else ()), F.lit(in_a).alias("_a"), F.lit(1 - in_a).alias("_b")) for df, in_a in ((a, 1), (b, 0))]
+    counts = sides[0].unionAll(sides[1]).groupBy(*(a.columns if same_schema else ())).agg(F.sum("_a").alias("_a"), F.sum("_b").alias("_b"))
+    return counts.agg(F.coalesce(F.sum("_a"), F.lit(0)).alias("rows_sql"), F.coalesce(F.sum("_b"), F.lit(0)).alias("rows_frame"),
+                      (F.coalesce(F.every(F.col("_a") == F.col("_b")), F.lit(True)) & F.lit(same_schema)).alias("equal"))

@@ -416,38 +416,37 @@ def box_stats(df: DataFrame, columns: list[str], by: str, k: float = 1.5) -> Dat
     return out
 
 
-def _density_chunk(pdf):
-    """Partial Gaussian kernel sums on the grid for one chunk of distinct values."""
-    import numpy as np
-    import pandas as pd
-    first = pdf.iloc[0]
-    points = int(first["points"])
-    grid = np.linspace(first["lo"], first["hi"], points)
-    h = float(first["h"])
-    x = pdf["value"].to_numpy(dtype=float)
-    wts = pdf["n"].to_numpy(dtype=float)
-    out = np.zeros(points)
-    if h > 0 and np.isfinite(h):
-        step = max(1, 2_000_000 // max(points, 1))
-        for s in range(0, len(x), step):
-            u = (grid[:, None] - x[None, s:s + step]) / h
-            out += (np.exp(-0.5 * u * u) * wts[None, s:s + step]).sum(axis=1)
-    return pd.DataFrame({
-        "column_name": first["column_name"], "cls": int(first["cls"]),
-        "point": np.arange(1, points + 1, dtype=np.int32), "x": grid, "ksum": out})
-
-
-def class_density(df: DataFrame, columns: list[str], by: str, points: int = 200,
-                  chunks: int = 16) -> DataFrame:
+def _kernel_sums(points):
+    """Of rows (column_name, cls, value, n, lo, hi, h), the sums of Gaussian kernels on each
+    column's grid, one row per column, class and grid point of the partition."""
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+        sums, grids = {}, {}
+        for batch in batches:
+            for key, rows in batch.groupby(["column_name", "cls"]):
+                lo, hi, h = rows[["lo", "hi", "h"]].iloc[0].astype(float)
+                grid = grids.setdefault(key, np.linspace(lo, hi, points))
+                total = sums.setdefault(key, np.zeros(points))
+                values, times = rows["value"].to_numpy(float), rows["n"].to_numpy(float)
+                step = max(1, 2_000_000 // points)
+                for at in range(0, len(values) if h > 0 and np.isfinite(h) else 0, step):
+                    u = (grid[:, None] - values[None, at:at + step]) / h
+                    total += np.exp(-0.5 * u * u) @ times[at:at + step]
+        for (column, cls), total in sums.items():
+            yield pd.DataFrame({"column_name": column, "cls": cls, "point": np.arange(1, points + 1, dtype=np.int32),
+                                "x": grids[column, cls], "ksum": total})
+    return run
+
+
+def class_density(df: DataFrame, columns: list[str], by: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each column per class of ``by`` on a common
     grid of ``points`` from the column's min to max (Scott bandwidth
     std * n^(-1/5) per class, scaled by the class share).
 
     The data are first reduced to (column, class, distinct value, count).
-    Kernel sums are additive, so the distinct values are spread over
-    ``chunks`` hash buckets; each bucket's partial sums on the grid are
-    computed with NumPy and then summed per grid point.  No group has to hold
-    all values of a class.
+    Kernel sums are additive, so every partition of these rows adds up its own with
+    NumPy, and only its sums on the grid are shuffled.
     """
     long = unpivot_values(nan_to_null(df.select(by, *columns)), columns, keep=[by]).where(
         F.col("value").isNotNull() & F.col(by).isNotNull()).withColumnRenamed(by, "cls")
@@ -461,10 +460,9 @@ def class_density(df: DataFrame, columns: list[str], by: str, points: int = 200,
     distinct = long.groupBy("column_name", "cls", "value").agg(F.count(F.lit(1)).alias("n"))
     work = distinct.join(F.broadcast(params.select("column_name", "cls", "lo", "hi", "h")),
                          ["column_name", "cls"]).select(
-        "column_name", "cls", "value", "n", "lo", "hi", "h", F.lit(points).alias("points"),
-        F.pmod(F.xxhash64("value"), F.lit(chunks)).alias("_chunk"))
+        "column_name", "cls", "value", "n", "lo", "hi", "h")
     schema = "column_name string, cls int, point int, x double, ksum double"
-    partial = work.groupBy("column_name", "cls", "_chunk").applyInPandas(_density_chunk, schema)
+    partial = work.mapInPandas(_kernel_sums(points), schema)
     summed = partial.groupBy("column_name", "cls", "point").agg(
         F.first("x").alias("x"), F.sum("ksum").alias("ksum"))
     norm = 1.0 / (2.0 * 3.141592653589793) ** 0.5

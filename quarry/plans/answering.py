@@ -181,11 +181,10 @@ def offline_answers(valid: DataFrame, idx: DataFrame, refusal: str = ans.REFUSAL
     every other valid question the refusal."""
     with_intent = valid.withColumn("intent", ans.keyword_intent(F.col("query")))
     policy = with_intent.where(F.col("intent") == ans.POLICY)
-    answered = ans.extractive_answers(_cosine_hits(policy, idx), idx).drop("top_similarity")
-    rest = with_intent.join(answered.select("request_id"), "request_id", "left_anti")
-    both = answered.unionByName(ans.refusals(rest, refusal))
-    return both.join(with_intent.select("request_id", "intent"), "request_id").select(
-        "request_id", "intent", "answer", "sources", "confidence")
+    answered = ans.extractive_answers(_cosine_hits(policy, idx), idx)
+    return with_intent.select("request_id", "intent").join(answered, "request_id", "left").select(
+        "request_id", "intent", F.coalesce("answer", F.lit(refusal)).alias("answer"),
+        F.coalesce("sources", F.array().cast("array<string>")).alias("sources"), F.coalesce("confidence", F.lit(1.0)).alias("confidence"))
 
 
 def answer_questions_offline(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import profiling as prof
 from quarry.session import output_path
 from quarry.sources.sinks import write_table
-from quarry.sources.snapshot import read_csv_snapshot, write_csv_snapshot
-from quarry.sources.tables import PASSENGERS, read_table
+from quarry.sources.snapshot import write_csv_snapshot
+from quarry.sources.tables import read_table
 
 CATEGORICAL = ["sex", "embarked", "class", "who", "deck", "embark_town", "alive"]
 CORRELATED = ["survived", "pclass", "age", "sibsp", "parch", "fare"]
@@ -31,9 +31,7 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def passenger_csv_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    path = _out(spark, out_dir, "passengers_snapshot_csv")
-    write_csv_snapshot(passengers(spark, tables_dir), path)
-    return read_csv_snapshot(spark, path, PASSENGERS)
+    return write_csv_snapshot(passengers(spark, tables_dir), _out(spark, out_dir, "passengers_snapshot_csv"))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,22 +20,32 @@ def new_version(path: str) -> str:
     return f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def make_current(spark: SparkSession, path: str, version: str) -> None:
+    """Mark a written version as the current one of the table at ``path``."""
+    spark.range(1).select(F.lit(version).alias("version")).write.parquet(f"{path}/current/{version.rpartition('/')[2]}")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the current version of the table at ``path`` and read it back."""
     version = new_version(path)
     df.write.parquet(version)
-    df.sparkSession.range(1).select(F.lit(version).alias("version")).write.parquet(f"{path}/current/{version.rpartition('/')[2]}")
+    make_current(df.sparkSession, path, version)
     return df.sparkSession.read.parquet(version)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of the table at ``path``, None if it was never written."""
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the table's current version, None if it was never written."""
     try:
-        version = spark.read.schema("version string").parquet(f"{path}/current/*").agg(F.max("version")).first()[0]
+        return spark.read.schema("version string").parquet(f"{path}/current/*").agg(F.max("version")).first()[0]
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table at ``path``, None if it was never written."""
+    version = current_version(spark, path)
     return version and spark.read.parquet(version)
 
 

@@ -80,3 +80,12 @@ def test_price_outliers_use_interpolated_quartiles(spark):
     r = cat.category_price_outliers(books, cats).first()
     assert (r.q1, r.q3) == (1.75, 4.75)
     assert r.outliers == 1
+
+
+def test_frames_equal_counts_repeated_rows(spark):
+    frame = lambda rows, columns="a long, b string": spark.createDataFrame(rows, columns)
+    a = frame([(1, "x"), (1, "x"), (None, None)])
+    cases = [(a.repartition(3), (3, 3, True)), (frame([(1, "x"), (None, None), (None, None)]), (3, 3, False)), (frame([]), (3, 0, False)),
+             (frame([(1, "x")] * 3, "a long, c string"), (3, 3, False)), (frame([(1, "x")] * 2, "a int, b string"), (3, 2, False))]
+    assert [tuple(cat.frames_equal(a, b).first()) for b, _ in cases] == [want for _, want in cases]
+    assert tuple(cat.frames_equal(frame([]), frame([])).first()) == (0, 0, True)

@@ -34,3 +34,8 @@ def test_no_aggregate_gathers_the_values_of_a_column(spark, tables_dir, capsys):
     for row in found.collect():
         assert row["median"] == clean[row["column_name"]].median()
         assert row["mode"] == clean[row["column_name"]].mode()[0]
+
+
+def test_offline_answers_search_once(spark, tables_dir, capsys):
+    answers = answering.offline_answers(answering.valid_requests(spark, tables_dir), answering.index(spark, tables_dir))
+    assert _plan(answers, capsys).count("FlatMapGroupsInPandas (") == 1

@@ -76,7 +76,7 @@ def test_class_density_integrates_to_class_share(spark):
     rng = np.random.default_rng(1)
     rows = [(int(c), float(v)) for c, v in zip(rng.integers(0, 2, 400), rng.normal(30, 10, 400))]
     df = spark.createDataFrame(rows, "survived int, age double")
-    d = prof.class_density(df, ["age"], "survived", points=200, chunks=4).toPandas()
+    d = prof.class_density(df, ["age"], "survived", points=200).toPandas()
     shares = pd.Series([c for c, _ in rows]).value_counts(normalize=True)
     for cls, g in d.groupby("survived"):
         g = g.sort_values("point")

@@ -37,9 +37,18 @@ def test_only_one_json_object_counts(spark):
 def test_csv_snapshot_keeps_every_value(spark, out_dir):
     texts = [" male ", "\tx", "", None, '"', '""', "a,b", "line\nbreak", "é ", "NaN", " "]
     df = spark.createDataFrame([(i, t, float("nan") if i % 2 else None, "end") for i, t in enumerate(texts)], "i int, t string, x double, e string")
-    write_csv_snapshot(df, out_dir)
+    first = write_csv_snapshot(df, out_dir)
+    later = write_csv_snapshot(df.limit(2), out_dir)
     back = read_csv_snapshot(spark, out_dir, df.schema)
-    assert repr(sorted(map(tuple, back.collect()))) == repr(sorted(map(tuple, df.collect())))
+    assert repr(sorted(map(tuple, first.collect()))) == repr(sorted(map(tuple, df.collect())))
+    assert later.count() == back.count() == 2
+
+
+def test_snapshots_of_two_folders(spark, data_root, out_dir):
+    """A snapshot of other tables, written to the same place, leaves the first result whole."""
+    first = profile.passenger_csv_snapshot(spark, f"{data_root}/sf0.001", out_dir)
+    n = first.count()
+    assert profile.passenger_csv_snapshot(spark, f"{data_root}/sf0.01", out_dir).count() > n == first.count()
 
 
 def test_cut_forest_equals_the_forest(spark, tables_dir, out_dir):
