@@ -8,7 +8,9 @@ what is usual where it comes from is rejected.  Everything is built-in expressio
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.shared import stored, without
@@ -25,6 +27,9 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 4.0),
 }
 SPREADS = 3.0
+#: A sketch counts values by their order of magnitude to this base, so a quantile is off
+#: by half a percent at most.  Counts add up exactly, whatever the order of the rows.
+SKETCH_BASE = 1.01
 #: Documents from which a group's thresholds are all its own.  With fewer, its language's
 #: thresholds, or those of all documents, make up for the share that is missing.
 LEAST_DOCUMENTS = 50
@@ -98,6 +103,16 @@ def with_base_measures(docs: DataFrame, text_col: str = "text", least_words: int
         ((n_words < least_words) | (100 * repeated > most_repeated * n_words)).alias("base_failed"))
 
 
+def sketches(passed: DataFrame) -> DataFrame:
+    """Quantile sketches of every measure by language and source: ``n`` documents per
+    ``magnitude``, which is null for zero.  A group has a few thousand rows at most."""
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), F.expr(value).cast("double").alias("value"))
+                                 for name, (value, _) in MEASURES.items()]))
+    magnitude = F.when(F.col("found.value") > 0, F.ceil(F.log("found.value") / math.log(SKETCH_BASE)).cast("int"))
+    return passed.select("lang", "source", values.alias("found")).groupBy(
+        "lang", "source", F.col("found.measure").alias("measure"), magnitude.alias("magnitude")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """Per language and source the highest usual value of each measure.
 
@@ -105,17 +120,17 @@ def thresholds(measured: DataFrame) -> DataFrame:
     its sources, and the overall sketch that of all languages.  The fewer documents a
     group has, the more its thresholds lean on those of the wider group.
     """
-    passed = measured.where(~F.col("base_failed"))
-    groups = stored(passed.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _) in MEASURES.items()]), "quality-sketches")
+    groups = stored(sketches(measured.where(~F.col("base_failed"))), "quality-sketches")
 
     def limits(keys: list[str], suffix: str) -> DataFrame:
-        merged = groups.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES])
-        at = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
-        return merged.where("n > 0").select(*[F.col(k).alias(f"{k}{suffix}") for k in keys], F.col("n").alias(f"n{suffix}"), *[
+        group = Window.partitionBy(*keys, "measure")
+        ranked = groups.groupBy(*keys, "measure", "magnitude").agg(F.sum("n").alias("n")).select(
+            *keys, "measure", F.sum("n").over(group).alias("n"), F.sum("n").over(group.orderBy(F.asc_nulls_first("magnitude"))).alias("rank"),
+            F.coalesce(2 * F.pow(F.lit(SKETCH_BASE), "magnitude") / (1 + SKETCH_BASE), F.lit(0.0)).alias("value"))
+        at = lambda name, q: F.min(F.when((F.col("measure") == name) & (F.col("rank") >= F.col("n") * q), F.col("value")))
+        return ranked.groupBy(*keys).agg(F.max("n").alias(f"n{suffix}"), *[
             (at(name, 0.5) + SPREADS * (at(name, 0.5) - at(name, 0.05)) + slack).alias(f"{name}{suffix}")
-            for name, (_, slack) in MEASURES.items()])
+            for name, (_, slack) in MEASURES.items()]).withColumnsRenamed({k: f"{k}{suffix}" for k in keys})
 
     def leaning(name: str, suffix: str, parent: Column) -> Column:
         share = F.least(F.col(f"n{suffix}") / LEAST_DOCUMENTS, F.lit(1.0))
@@ -137,8 +152,9 @@ def apply_quality_rules(measured: DataFrame) -> DataFrame:
     """Add ``kept`` to rows that have the base measures, ``lang`` and ``source``.
 
     False where the base rules failed or a measure exceeds the threshold of the
-    row's language and source; null is a language or source of its own.  ``measured``
-    is read twice, so hand over a stored table if it is costly.
+    row's language and source; null is a language or source of its own.  Equal tables
+    get equal verdicts, however their rows are spread.  ``measured`` is read twice, so
+    hand over a stored table if it is costly.
     """
     limits = thresholds(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     limits = F.broadcast(limits) if limits.count() <= MOST_BROADCAST_GROUPS else limits

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import itertools
 import os
+import math
 import re
 import zlib
 
@@ -278,6 +279,42 @@ def test_quality_thresholds_have_no_step(spark):
     assert few != more and abs(many - more) < 0.05
 
 
+def test_quality_verdicts_against_plain_quantiles(docs, table):
+    """Each verdict follows from sorted values, and is the same however rows are spread."""
+    names = list(quality_rules.MEASURES)
+
+    def limits(values):
+        """The usual maximum of each measure, from values rounded as in a sketch."""
+        out, base = [], quality_rules.SKETCH_BASE
+        for name, column in zip(names, zip(*values)):
+            rounded = sorted(2 * base ** math.ceil(math.log(v) / math.log(base)) / (1 + base) if v else 0 for v in column)
+            middle, low = (rounded[max(0, math.ceil(q * len(rounded)) - 1)] for q in (0.5, 0.05))
+            out.append(middle + quality_rules.SPREADS * (middle - low) + quality_rules.MEASURES[name][1])
+        return out
+
+    for df in (docs, table):
+        measured = quality_rules.with_base_measures(df).cache()
+        rows = measured.select("*", F.xxhash64("doc_id", "text").alias("key")).collect()
+        values = {r.key: (r.n_symbols / r.n_words, r.n_dup_lines / r.n_lines, r.word_chars / r.n_words) for r in rows if not r.base_failed}
+        by = lambda *keys: {k: [values[r.key] for r in rows if r.key in values and tuple(r[c] for c in keys) == k]
+                            for k in {tuple(r[c] for c in keys) for r in rows if r.key in values}}
+        own, language, everything = by("lang", "source"), by("lang"), limits(list(values.values()))
+        expected = []
+        for r in rows:
+            kept = r.key in values
+            if kept:
+                group, wider = own[r.lang, r.source], language[r.lang,]
+                for i, name in enumerate(names):
+                    n, share, slack = len(wider), min(1, len(wider) / 50), quality_rules.MEASURES[name][1]
+                    parent = limits(wider)[i]
+                    parent = parent + slack * (max(50 / n, 1) - 1) if name == "word_length" else share * parent + (1 - share) * everything[i]
+                    share = min(1, len(group) / 50)
+                    kept = kept and values[r.key][i] <= share * limits(group)[i] + (1 - share) * parent
+            expected.append((r.doc_id, r.text, kept))
+        for spread in (measured, measured.repartition(7)):
+            assert collected(quality_rules.apply_quality_rules(spread), "doc_id", "text", "kept") == sorted(expected, key=repr)
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     tables = f"{data_root}/sf0.1"
     judged = queries.quality_verdicts(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("n_words >= 50")
