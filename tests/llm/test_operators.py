@@ -6,6 +6,7 @@ import itertools
 import os
 import math
 import re
+import textwrap
 import zlib
 
 import pytest
@@ -399,6 +400,24 @@ def test_licences(spark, docs):
     assert licence_scan.scan_licences(docs).count() == 0
 
 
+def test_licences_within_texts(spark):
+    """Notices inside lines, and whole licences wrapped, altered or cut, between made-up prose."""
+    text = lambda name: (licence_scan.LICENCE_TEXTS / f"{name}.txt").read_text("utf-8")
+    altered = " ".join("other" if i % 25 == 9 else w for i, w in enumerate(text("Apache-2.0").split()))
+    rows = [
+        (1, f"{prose(300, 1)}\nCopyright 2020 Somebody\n\n{textwrap.fill(text('MIT'), 40)}\n{prose(400, 2)}", "MIT"),
+        (2, f"{prose(9, 3)} Thanks for reading. Licensed under CC BY 4.0. {prose(9, 4)}", "CC-BY-4.0"),
+        (3, f"{prose(700, 5)} {altered} {prose(700, 6)}", "Apache-2.0"),
+        (4, f"{prose(90, 7)} {text('BSD-3-Clause')[:900]}", None),
+        (5, f"{prose(900, 8)} the software is provided as is, {prose(900, 9)} under the terms of the program", None),
+        (6, f"{text('GPL-3.0-only')} {prose(50, 10)}", "GPL-3.0-only"),
+        (None, f"{prose(50, 11)} {text('ISC')}", "ISC"),
+    ]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    found = {(r.doc_id, r.licence) for r in licence_scan.scan_licences(docs.union(docs)).collect()}
+    assert {(i, n) for i, _, n in rows if n} <= found and not {i for i, _ in found} & {4, 5}, found
+
+
 def test_licences_against_all_templates(spark, table):
     """The size bounds lose no match that comparing with every template finds."""
     normal = lambda t: re.findall(r"[^\W_]+", t.lower())
