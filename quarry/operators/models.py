@@ -1,9 +1,8 @@
 """Model pipelines on MLlib: preprocessing plus a classifier or regressor,
-scoring, tree description, out-of-bag accuracy and grid search."""
+scoring, tree description and grid search."""
 
 from __future__ import annotations
 
-import functools
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -125,35 +124,6 @@ def poisson1_weight(u):
     return expr
 
 
-def bagged_forest_oob(train: DataFrame, id_col: str, n_trees: int, max_depth: int | None, max_features: int,
-                      seed: int = 42, bags: int = 20, parallelism: int = 4, rows_per_partition: int = 250_000) -> DataFrame:
-    """Out-of-bag class-1 probabilities of a bagged forest.
-
-    MLlib doesn't tell which rows its trees left out, so the bootstrap samples are
-    drawn here: a Poisson(1) weight per row and bag from a hash of (seed, bag, id).
-    The trees are spread over ``bags`` samples; those of one sample differ by the
-    features they may split on.  A row's probability is the mean over the trees whose
-    sample left it out (weight 0).  Rows never left out are absent."""
-    prep = preprocessor().fit(train)
-    feats = prep.transform(train).select(id_col, "label", "features")
-    # Many small fits: size partitions to the rows so per-task overhead does not
-    # dominate each tree level.
-    feats = feats.repartition(max(1, math.ceil(feats.count() / rows_per_partition))).cache()
-    bags = min(bags, n_trees)
-
-    def one(bag):
-        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(bag), F.col(id_col)), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
-        weighted = feats.withColumn("w", poisson1_weight(u).cast("double"))
-        trees = n_trees // bags + (bag < n_trees % bags)
-        forest = random_forest(trees, max_depth, max_features, seed + bag, weight_col="w", bootstrap=False)
-        scored = forest.fit(weighted.where(F.col("w") > 0)).transform(weighted.where(F.col("w") == 0))
-        return scored.select(id_col, "label", vector_to_array("probability")[1].alias("p"), F.lit(trees).alias("trees"))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = functools.reduce(DataFrame.unionByName, pool.map(one, range(bags)))
-    return rows.groupBy(id_col, "label").agg((F.sum(F.col("p") * F.col("trees")) / F.sum("trees")).alias("probability"))
-
-
 def forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel, folder: str) -> dict[str, np.ndarray]:
     """A fitted forest as arrays over its nodes, read from its saved form: ``root`` by
     tree; ``feature``, ``threshold``, ``left``, ``right`` (the node itself at a leaf) and

@@ -21,6 +21,7 @@ from quarry.functions.text import round_half_even
 from quarry.operators import metrics as met
 from quarry.operators import models as mdl
 from quarry.operators import splits as spl
+from quarry.operators.bagging import fit_bagged_forest, out_of_bag
 from quarry.operators.imbalance import oversample_minority
 from quarry.session import output_path
 from quarry.sources.sinks import new_version, read_current, write_table
@@ -284,8 +285,7 @@ def _tune(spark: SparkSession, raw: DataFrame, train: DataFrame, path: str) -> D
     found = mdl.grid_search(folds, GRID, f"{version}-forests", 5, SEED)
     mean = [sum(c / n for i, _, n, c in found if i == k and n) / 5 for k in range(len(GRID))]
     best = max(range(len(GRID)), key=lambda k: (mean[k], -k))
-    forest = mdl.random_forest(GRID[best]["n_trees"], GRID[best]["max_depth"], GRID[best]["max_features_n"], SEED)
-    mdl.fit_pipeline(folds, forest).save(f"{version}-pipeline")
+    fit_bagged_forest(folds, "passenger_id", GRID[best]["n_trees"], GRID[best]["max_depth"], GRID[best]["max_features_n"], SEED).save(f"{version}-pipeline")
     folds.unpersist()
     rows = [(i, GRID[i]["n_trees"], GRID[i]["max_depth"], GRID[i]["max_features"], fold, n, c, c / n if n else None, i == best, f"{version}-pipeline")
             for i, fold, n, c in found]
@@ -299,7 +299,7 @@ def _tuning_result(spark: SparkSession, tables_dir: str, out_dir: str | None, ra
     else, or if ``again``, those of a new search."""
     raw = raw if raw is not None else passengers(spark, tables_dir)
     n, total = raw.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
-    path = _out(spark, out_dir, f"tuning-{n}-{total}", tables_dir)
+    path = _out(spark, out_dir, f"tuned-forest-{n}-{total}", tables_dir)
     found = None if again else read_current(spark, path)
     if found is None:
         found = _tune(spark, raw, train if train is not None else split_frames(spark, tables_dir, raw)[0], path)
@@ -332,13 +332,15 @@ def oob_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def _oob_accuracy(train: DataFrame, test: DataFrame, tuning: DataFrame) -> DataFrame:
-    best = tuning.where("best").groupBy("n_trees", "max_depth", "max_features").agg(F.avg("accuracy").alias("mean")).first()
-    n_features = {"sqrt": 2, "log2": 3}[best["max_features"]]
-    oob = mdl.bagged_forest_oob(train, "passenger_id", best["n_trees"], best["max_depth"], n_features, SEED)
+    """Accuracy of the saved forest on training rows that its trees left out, in
+    cross-validation, and on the test rows."""
+    model = _tuned_pipeline(tuning)
+    oob = out_of_bag(model, train)
     oob_acc = oob.agg(F.avg(((F.col("probability") > 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
-    scored = mdl.score(_tuned_pipeline(tuning), test, ["survived"])
+    cv_acc = tuning.where("best").agg(F.avg("accuracy")).first()[0]
+    scored = mdl.score(model, test, ["survived"])
     return scored.agg(F.avg((F.col("prediction") == F.col("survived")).cast("double")).alias("test_accuracy")).select(
-        F.lit(oob_acc).cast("double").alias("oob_accuracy"), F.lit(best["mean"]).alias("cv_accuracy"), "test_accuracy")
+        F.lit(oob_acc).cast("double").alias("oob_accuracy"), F.lit(cv_acc).cast("double").alias("cv_accuracy"), "test_accuracy")
 
 
 def tree_description(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_depth: int = 4) -> DataFrame:

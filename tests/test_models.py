@@ -5,6 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from quarry.operators import models as mdl
+from quarry.operators.bagging import fit_bagged_forest, out_of_bag
 from quarry.operators.features import TabularPreprocessor
 from quarry.operators.imbalance import oversample_minority
 
@@ -104,3 +105,24 @@ def test_poisson_weights_have_unit_mean(spark):
     df = spark.range(20000).select((F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(2 ** 53)) / F.lit(float(2 ** 53))).alias("u"))
     w = df.select(mdl.poisson1_weight(F.col("u")).alias("w")).toPandas()["w"]
     assert math.isclose(w.mean(), 1.0, abs_tol=0.03) and math.isclose((w == 0).mean(), math.exp(-1), abs_tol=0.02)
+
+
+def test_out_of_bag_scores_come_from_the_saved_trees(spark, tables_dir, tmp_path):
+    from quarry.plans.modelling import split_frames
+    train, _ = split_frames(spark, tables_dir)
+    fit_bagged_forest(train, "passenger_id", 7, 5, 2, seed=3, bags=5, parallelism=2).save(str(tmp_path / "forest"))
+    model = PipelineModel.load(str(tmp_path / "forest"))
+    forests, mean = model.stages[1:-1], model.stages[-1]
+    assert [f.getNumTrees for f in forests] == mean.getOrDefault(mean.trees) == [2, 2, 1, 1, 1]
+    feats = model.stages[0].transform(train)
+    chances, held = {}, {}
+    for bag, forest in enumerate(forests):
+        for r in forest.transform(feats).select("passenger_id", f"_probability_{bag}", mean.sample_weight(bag)).collect():
+            chances.setdefault(r[0], []).append(r[1][1])
+            held.setdefault(r[0], []).append(r[2] > 0)
+    trees = np.array([2, 2, 1, 1, 1])
+    expected = {i: np.average(chances[i], weights=trees * ~np.array(held[i])) for i in chances if not all(held[i])}
+    found = {r.passenger_id: r.probability for r in out_of_bag(model, train).collect()}
+    assert found.keys() == expected.keys() and all(math.isclose(found[i], expected[i], abs_tol=1e-9) for i in found)
+    scored = {r.passenger_id: r.probability for r in mdl.score(model, train, ["passenger_id"]).collect()}
+    assert all(math.isclose(scored[i], np.average(chances[i], weights=trees), abs_tol=1e-9) for i in chances)
