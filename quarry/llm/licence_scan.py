@@ -60,11 +60,13 @@ MOST_BROADCAST_ROWS = 100_000
 
 def _bigrams(words: Column) -> Column:
     """Neighbouring word pairs as hashes, with the passage's start as a word before the first."""
-    return F.zip_with(F.concat(F.array(F.lit("")), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))), words,
-                      lambda a, b: F.xxhash64(a, b))
+    pairs = lambda ws: F.zip_with(F.concat(F.array(F.lit("")), F.slice(ws, 1, F.greatest(F.size(ws) - 1, F.lit(0)))), ws, lambda a, b: F.xxhash64(a, b))
+    return F.element_at(F.transform(F.array(words), pairs), 1)  # computes the words once
 
 
 def _small(df: DataFrame) -> DataFrame:
+    """A table derived from the templates, worked out once and sent to all tasks if small."""
+    df = stored(df, "licence-templates")
     return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
 
 
@@ -92,20 +94,25 @@ def _rare_bigrams(templates: DataFrame, low: float) -> DataFrame:
         "template", "length", "bigram", F.col("pos").alias("offset"), (F.col("rare") - F.col("n") + F.col("shared")).alias("need"))
 
 
-def _runs(docs: DataFrame, templates: DataFrame, low: float, id_col: str, text_col: str) -> DataFrame:
-    """Runs of words that may match a template: the id and ``words``."""
-    keyed = docs.select(id_col, row_key(docs, id_col, text_col).alias("_row"), normal_words(F.coalesce(F.col(text_col), F.lit(""))).alias("_words"))
-    pairs = keyed.select("_row", F.posexplode(_bigrams(F.col("_words"))).alias("at", "bigram"))
-    starts = stored(
+def _likely_starts(keyed: DataFrame, templates: DataFrame, low: float) -> DataFrame:
+    """Where licences may start: ``_row``, ``start`` and ``length`` in words.  A text without
+    a row here has too few of every template's rare bigrams for any of its passages to match."""
+    pairs = keyed.select("_row", F.posexplode(_bigrams(normal_words(F.col("_text")))).alias("at", "bigram"))
+    return stored(
         pairs.join(_small(_rare_bigrams(templates, low)), "bigram")
         .groupBy("_row", "template", "length", "need").agg(
             F.count_distinct("bigram").alias("found"), F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("starts"))
-        .where("found >= need").select("_row", "length", F.explode("starts").alias("start")).distinct(), "licence-runs")
-    wanted = starts.withColumn("at", F.explode(F.expr("sequence(start, start + length - 1)")))
-    words = keyed.join(starts.select("_row").distinct(), "_row", "left_semi").distinct().select(
-        id_col, "_row", F.posexplode("_words").alias("at", "word"))
-    return words.join(wanted, ["_row", "at"]).groupBy(id_col, "_row", "start", "length").agg(
-        F.sort_array(F.collect_list(F.struct("at", "word"))).alias("run")).select(id_col, F.col("run.word").alias("words"))
+        .where("found >= need").select("_row", "length", F.explode("starts").alias("start")).distinct(), "licence-starts")
+
+
+def _passages(likely: DataFrame, starts: DataFrame, id_col: str) -> DataFrame:
+    """The ``words`` of whole texts, of their lines, and of the runs that begin at ``starts``."""
+    whole = likely.select(id_col, F.explode(F.array_distinct(F.concat(F.array("_text"), F.split("_text", "\n")))).alias("passage"))
+    words = likely.distinct().select(id_col, "_row", F.posexplode(normal_words(F.col("_text"))).alias("at", "word"))
+    runs = words.join(starts.withColumn("at", F.explode(F.expr("sequence(start, start + length - 1)"))), ["_row", "at"]).groupBy(
+        id_col, "_row", "start", "length").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("run"))
+    return (whole.select(id_col, normal_words(F.col("passage")).alias("words")).where(F.size("words") > 0)
+            .unionByName(runs.select(id_col, F.col("run.word").alias("words"))))
 
 
 def scan_licences(docs: DataFrame, templates: DataFrame | None = None, least_dice: float = 0.8,
@@ -113,9 +120,8 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, least_dic
     """One row per document and licence found: the id, ``licence``, ``dice`` (of the
     closest passage) and ``n_passages`` (different passages that match).
 
-    ``templates`` holds (licence, template); one of a single word is only found as a
-    line or whole text.  Of several licences that fit a passage the closest counts, ties
-    by name.  Null and empty texts hold none; repeated ids are one document.
+    ``templates`` holds (licence, template); one of a single word says too little and
+    is never found.  Of several licences that fit a passage the closest counts, ties by name.  Null and empty texts hold none; repeated ids are one document.
     """
     templates = notice_templates(docs.sparkSession) if templates is None else templates
     templates = templates.where("template is not null").select("licence", normal_words(F.col("template")).alias("words")).where(F.size("words") > 0)
@@ -124,13 +130,11 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, least_dic
     filed = _small(pairs.select("licence", "template", F.explode(F.sequence(
         F.ceil(F.size("of_template") * low - 1e-9).cast("int"), F.floor(F.size("of_template") * high + 1e-9).cast("int"))).alias("size")))
     pairs = _small(pairs.select("template", "of_template").dropDuplicates(["template"]))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    passages = (
-        docs.select(F.col(id_col), F.explode(F.array_distinct(F.concat(F.array(text), F.split(text, "\n")))).alias("passage"))
-        .where(F.length("passage") > 0)
-        .select(id_col, normal_words(F.col("passage")).alias("words")).where(F.size("words") > 0)
-        .unionByName(_runs(docs, templates, low, id_col, text_col))
-        .select(id_col, F.array_distinct(_bigrams(F.col("words"))).alias("of_passage")).withColumn("size", F.size("of_passage")))
+    keyed = docs.select(id_col, row_key(docs, id_col, text_col).alias("_row"), F.col(text_col).alias("_text")).where(F.length("_text") > 0)
+    starts = _likely_starts(keyed, templates, low)
+    likely = stored(keyed.join(starts.select("_row").distinct(), "_row", "left_semi"), "licence-texts")
+    passages = _passages(likely, starts, id_col).select(
+        id_col, F.array_distinct(_bigrams(F.col("words"))).alias("of_passage")).withColumn("size", F.size("of_passage"))
     dice = 2 * F.size(F.array_intersect("of_passage", "of_template")) / (F.col("size") + F.size("of_template"))
     best = (
         passages.join(filed, "size").join(pairs, "template").withColumn("dice", dice).where(F.col("dice") >= least_dice)
