@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents that the tree is fitted on, and questions that the number of leaves is fitted on, at most.
@@ -90,10 +90,9 @@ def _vectors(column: pa.Array) -> np.ndarray:
 
 
 def _sample(df: DataFrame, id_col: str, most: int) -> tuple[int, np.ndarray]:
-    """The number of rows, and the unit vectors of at most ``most`` of them, in one job."""
-    seen = Observation()
-    rows = df.observe(seen, F.count(F.lit(1)).alias("n")).orderBy(F.xxhash64(id_col), id_col).select("vec").limit(most).toArrow()
-    return seen.get["n"], unit(_vectors(rows["vec"].combine_chunks()))
+    """The number of rows, and the unit vectors of at most ``most`` of them."""
+    rows = df.orderBy(F.xxhash64(id_col), id_col).select("vec").limit(most).toArrow()
+    return df.count(), unit(_vectors(rows["vec"].combine_chunks()))
 
 
 def _placed(df: DataFrame, id_col: str, tree: CentreTree, n_branches: int, n_leaves: int) -> DataFrame:

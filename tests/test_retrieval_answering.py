@@ -54,6 +54,15 @@ def test_approximate_search_returns_true_similarities(spark, monkeypatch):
     assert centre_tree.approx_top_k_cosine(qdf, ddf.where("false")).count() == 0
 
 
+def test_fitted_models_score_after_an_approximate_search(spark):
+    from quarry.operators import models
+    _, _, qdf, ddf = _vectors(spark)
+    centre_tree.approx_top_k_cosine(qdf, ddf).count()
+    rows = spark.range(40).selectExpr("id", "cast(id % 2 as double) as label", "id * 1.0 as age", "'a' as sex")
+    fitted = models.fit_pipeline(rows, models.logistic_regression(40, max_iter=5), ["age"], ["sex"])
+    assert models.score(fitted, rows, ["id"]).count() == len(models.score(fitted, rows, ["id"]).collect()) == 40
+
+
 def test_lexical_top_k_matches_brute_force(spark):
     docs = ["Refunds take five days.", "Delivery is free over 50.", "Gift cards never expire!",
             "", "refund REFUND refund"]
