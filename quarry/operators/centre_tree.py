@@ -3,7 +3,9 @@
 The tree is fitted on a bounded sample of the documents: branches first, then leaves
 within each branch.  Every document goes to one leaf, every question to its nearest
 ones.  How many that takes is found out by searching the sample exactly for some of the
-questions.  Within a leaf, questions meet documents in blocks of bounded size.
+questions.  Questions and documents meet in blocks of bounded size, as in the exact
+search, and within a block a question is compared with the documents of its leaves only.
+So a question travels once per block of documents, however many leaves it looks into.
 """
 
 from __future__ import annotations
@@ -14,16 +16,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.retrieval import blocked_top_k
+from quarry.operators.vector_search import BestVectors, vectors
+
 #: Documents that the tree is fitted on, and questions that the number of leaves is fitted on, at most.
 SAMPLED_DOCS, SAMPLED_QUESTIONS = 20_000, 500
 #: Share of the sample's true neighbours whose leaves must be searched.
 RECALL = 0.96
-#: Rows of one side that meet in a task, as far as the sample tells.
-BLOCK_ROWS = 8192
+#: Documents of a block.
+BLOCK_ROWS = 131_072
 ROUNDS = 8
 
 
@@ -84,36 +88,16 @@ def leaves_to_search(tree: CentreTree, docs: np.ndarray, questions: np.ndarray,
     return n_branches, int(np.quantile(places, RECALL, method="higher")) + 1
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
-    values = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64)
-    return values.reshape(len(column), -1) if len(column) else values.reshape(0, 0)
-
-
 def _sample(df: DataFrame, id_col: str, most: int) -> tuple[int, np.ndarray]:
     """The number of rows, and the unit vectors of at most ``most`` of them."""
     rows = df.orderBy(F.xxhash64(id_col), id_col).select("vec").limit(most).toArrow()
-    return df.count(), unit(_vectors(rows["vec"].combine_chunks()))
-
-
-def _placed(df: DataFrame, id_col: str, tree: CentreTree, n_branches: int, n_leaves: int) -> DataFrame:
-    """Each row once for each of its nearest leaves."""
-    kinds = dict(df.dtypes)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for b in batches if len(b)):
-            vectors = unit(_vectors(batch.column(1)))
-            leaves = np.concatenate([leaf_order(tree, vectors[at:at + 2048], n_branches)[:, :n_leaves] for at in range(0, len(batch), 2048)])
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * leaves.shape[1], leaves.ravel().astype(np.int32))
-            yield pa.record_batch([*batch.columns, lists], [id_col, "vec", "leaves"])
-
-    placed = df.select(id_col, "vec").mapInArrow(run, f"`{id_col}` {kinds[id_col]}, vec {kinds['vec']}, leaves array<int>")
-    return placed.select(id_col, "vec", F.explode("leaves").alias("leaf"))
+    return df.count(), unit(vectors(rows["vec"]))
 
 
-def _blocks(tree: CentreTree, sample: np.ndarray, n_rows: int, n_branches: int, n_leaves: int):
-    """For each leaf, into how many blocks its rows go, as the sample tells."""
-    counts = np.bincount(leaf_order(tree, sample, n_branches)[:, :n_leaves].ravel(), minlength=len(tree.leaves))
-    return F.lit(np.ceil((counts + 1) / max(1, len(sample)) * n_rows / BLOCK_ROWS).astype(int).tolist())
+def _leaves(tree: CentreTree, rows: np.ndarray, n_branches: int, n_leaves: int) -> np.ndarray:
+    """The nearest leaves of each vector."""
+    parts = [leaf_order(tree, unit(rows[at:at + 2048]), n_branches)[:, :n_leaves] for at in range(0, len(rows), 2048)]
+    return np.concatenate(parts)
 
 
 def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
@@ -124,35 +108,26 @@ def approx_top_k_cosine(queries: DataFrame, docs: DataFrame, k: int = 3) -> Data
     """
     (n_docs, sample), (n_questions, asking) = _sample(docs, "did", SAMPLED_DOCS), _sample(queries, "qid", SAMPLED_QUESTIONS)
     kinds = {**dict(queries.dtypes), **dict(docs.dtypes)}
-    schema = f"qid {kinds['qid']}, did {kinds['did']}, similarity double"
     if not n_docs or not n_questions:
-        return docs.sparkSession.createDataFrame([], schema).select("qid", F.lit(1).alias("rank"), "did", "similarity")
+        return docs.sparkSession.createDataFrame([], f"qid {kinds['qid']}, rank int, did {kinds['did']}, similarity double")
     tree = fit_tree(sample, min(len(sample) // 16 + 1, math.ceil(math.sqrt(n_docs))))
     n_branches, n_leaves = leaves_to_search(tree, sample, asking, k)
-    doc_blocks = F.element_at(_blocks(tree, sample, n_docs, 1, 1), F.col("leaf") + 1)
-    question_blocks = F.element_at(_blocks(tree, asking, n_questions, n_branches, n_leaves), F.col("leaf") + 1)
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    members = _placed(docs, "did", tree, 1, 1).withColumn("db", F.pmod(F.xxhash64("did"), doc_blocks)).withColumn("qb", every(question_blocks))
-    visitors = (_placed(queries, "qid", tree, n_branches, n_leaves).withColumn("qb", F.pmod(F.xxhash64("qid"), question_blocks))
-                .withColumn("db", every(doc_blocks)))
-
-    def search(asked: pa.Table, found: pa.Table) -> pa.Table:
-        ids, out = found["did"].combine_chunks(), []
-        order = pc.array_sort_indices(ids)
-        ids, vectors = ids.take(order), unit(_vectors(found["vec"].combine_chunks()))[order.to_numpy()] if len(ids) else None
-        for at in range(0, len(asked) if len(ids) else 0, 2048):
-            part = asked.slice(at, 2048)
-            likeness = unit(_vectors(part["vec"].combine_chunks())) @ vectors.T
-            best = np.argpartition(-likeness, k - 1, axis=1)[:, :k] if k < len(ids) else np.tile(np.arange(len(ids)), (len(part), 1))
-            rows = np.repeat(np.arange(len(part)), best.shape[1])
-            values = likeness[rows, best.ravel()]
-            undefined = ~np.any(vectors, axis=1)[best.ravel()] | ~np.any(_vectors(part["vec"].combine_chunks()), axis=1)[rows]
-            out.append(pa.table([part["qid"].take(pa.array(rows)), ids.take(pa.array(best.ravel())), pa.array(values, mask=undefined)],
-                                ["qid", "did", "similarity"]))
-        return pa.concat_tables(out) if out else pa.table([asked["qid"].slice(0, 0), ids.slice(0, 0), pa.array([], pa.float64())], ["qid", "did", "similarity"])
-
-    # Both sides need keys of the same types to meet.
-    keys = [F.col(c).cast("int").alias(c) for c in ("leaf", "qb", "db")]
-    met = visitors.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(search, schema)
-    best = Window.partitionBy("qid").orderBy(F.desc_nulls_last("similarity"), "did")
-    return met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("qid", "rank", "did", "similarity")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            leaf = _leaves(tree, vectors(batch.column(1)), 1, 1)[:, 0]
+            yield pa.record_batch([*batch.columns, pa.array(leaf.astype(np.int32))], ["did", "vec", "leaf"])
+
+    def search(asked: pa.Table, found: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+        questions, leaf = vectors(asked["vec"]), found["leaf"].to_numpy()
+        best = BestVectors(questions, vectors(found["vec"]), k)
+        visits = np.zeros((len(tree.leaves), len(questions)), bool)
+        visits[_leaves(tree, questions, n_branches, n_leaves), np.arange(len(questions))[:, None]] = True
+        members = np.split(np.argsort(leaf, kind="stable"), np.searchsorted(np.sort(leaf), np.arange(1, len(tree.leaves))))
+        for visitors, documents in zip(visits, members):
+            if len(documents):
+                best.meet(np.flatnonzero(visitors), documents)
+        return best.places, best.scores
+
+    placed = docs.select("did", "vec").mapInArrow(place, f"did {kinds['did']}, vec {kinds['vec']}, leaf int")
+    return blocked_top_k(queries.select("qid", "vec"), placed, k=k, kind=search, d_block_rows=BLOCK_ROWS)
