@@ -88,3 +88,10 @@ def test_class_density_integrates_to_class_share(spark):
         x0 = g["x"].iloc[100]
         want = len(xs) / len(rows) * np.exp(-0.5 * ((x0 - xs) / h) ** 2).sum() / (len(xs) * h * np.sqrt(2 * np.pi))
         assert math.isclose(g["density"].iloc[100], want, rel_tol=1e-9)
+
+
+def test_box_stats_broadcast_the_quartiles_not_the_values(spark, tmp_path, capsys):
+    spark.range(1000).selectExpr("id % 3 as g", "cast(id as double) as x").write.parquet(str(tmp_path / "rows"))
+    prof.box_stats(spark.read.parquet(str(tmp_path / "rows")), ["x"], "g").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
