@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.functions.html import parse_catalog_page
@@ -102,3 +103,13 @@ def test_walk_stops_at_cycles_and_unusable_pages(spark):
     assert got == [(1, 1, a1), (1, 2, a2), (1, 3, a3), (2, 1, b1)]
     st = sorted((r.category_pos, r.page_no, r.reason) for r in stops.collect())
     assert st == [(2, 2, "unusable"), (3, 1, "missing")]
+
+
+def test_parsed_pages_leave_in_small_parts():
+    """However many pages arrive at once."""
+    page = "<article class='product_pod'><h3><a title='A'>A</a></h3></article>"
+    n = 1000
+    batch = pa.record_batch({"url": [f"http://a/{i}.html" for i in range(n)], "html": [page] * n, "is_index": [False] * n})
+    parts = list(pg._parse_batches(iter([batch])))
+    assert sum(map(len, parts)) == n and max(map(len, parts)) <= pg.PAGES_AT_ONCE
+    assert parts[-1].to_pylist()[-1]["cards"][0]["title"] == "A"
