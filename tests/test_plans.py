@@ -38,4 +38,4 @@ def test_no_aggregate_gathers_the_values_of_a_column(spark, tables_dir, capsys):
 
 def test_offline_answers_search_once(spark, tables_dir, capsys):
     answers = answering.offline_answers(answering.valid_requests(spark, tables_dir), answering.index(spark, tables_dir))
-    assert _plan(answers, capsys).count("FlatMapGroupsInPandas (") == 1
+    assert _plan(answers, capsys).count("FlatMapCoGroupsInArrow (") == 1
