@@ -365,6 +365,24 @@ def test_every_copy_of_equal_rows_is_delivered(spark):
         assert found == expected and any(n % 60 for (i, _), n in found.items() if i == 1)
 
 
+def test_texts_stay_where_they_are_in_the_mix(spark, table):
+    """Each document comes as often as planned, and no text is shuffled, however many documents there are."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for k, value in zip(before, ("-1", "false")):
+            spark.conf.set(k, value)
+        mixed = source_mixing.mixed_documents(table.where("doc_id is not null").dropDuplicates(["doc_id"]).localCheckpoint())
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning(_key" not in plan
+    finally:
+        for k, value in before.items():
+            spark.conf.set(k, value)
+    docs = table.where("doc_id is not null").dropDuplicates(["doc_id"]).localCheckpoint()
+    for share in (0.4, 1.5):
+        planned = {r.doc_id: r.copies for r in source_mixing.mix_sources(docs, share=share).collect() if r.copies}
+        assert {r.doc_id: r["count"] for r in source_mixing.mixed_documents(docs, share=share).groupBy("doc_id").count().collect()} == planned
+
+
 def test_benchmark_passages(spark, docs):
     item, short = prose(40, 77), prose(15, 78)
     w = item.split()
