@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from quarry.operators import forests
-from quarry.operators.models import random_forest
+from quarry.operators.models import random_forest, score
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,10 @@ def test_samples_hold_rows_as_often_as_the_table_on_average():
     for n in (1, 3, 400):
         times = forests.bootstrap(hashes, np.full(len(hashes), n), np.uint64(9))
         assert times.mean() == pytest.approx(n, rel=0.03) and times.var() == pytest.approx(n, rel=0.05)
+
+
+def test_rows_of_one_file_are_scored_by_several_tasks(spark, rows):
+    model = PipelineModel(stages=[random_forest(2, 3).fit(rows)])
+    many = rows.crossJoin(spark.range(50)).coalesce(1)
+    scored = score(model, many, ["label"])
+    assert scored.rdd.getNumPartitions() == 3 and scored.count() == 30_000
